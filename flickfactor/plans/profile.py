@@ -131,7 +131,7 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, it
 FROM (SELECT item_id, count(*) AS n FROM r GROUP BY item_id) ORDER BY n DESC, item_id LIMIT 15
 """
 
-_TOPS = """,
+TOP_LISTS_SQL = """,
 un AS (SELECT user_id, count(*) AS user_n FROM r GROUP BY user_id),
 inn AS (SELECT item_id, count(*) AS item_n FROM r GROUP BY item_id),
 tu AS (SELECT * FROM un ORDER BY user_n DESC, user_id LIMIT 15),
@@ -140,13 +140,13 @@ blk AS (SELECT r.user_id, r.item_id, r.rating, tu.user_n, ti.item_n
         FROM r JOIN tu USING (user_id) JOIN ti USING (item_id))
 """
 
-TOP_USER_RATINGS_SQL = CURRENT_RATINGS_SQL + _TOPS + """
+TOP_USER_RATINGS_SQL = CURRENT_RATINGS_SQL + TOP_LISTS_SQL + """
 SELECT r.user_id, r.item_id, r.rating, tu.user_n FROM r JOIN tu USING (user_id)
 """
 
-TOP_BLOCK_RATINGS_SQL = CURRENT_RATINGS_SQL + _TOPS + "SELECT * FROM blk"
+TOP_BLOCK_RATINGS_SQL = CURRENT_RATINGS_SQL + TOP_LISTS_SQL + "SELECT * FROM blk"
 
-TOP_BLOCK_RATING_MATRIX_SQL = CURRENT_RATINGS_SQL + _TOPS + """,
+TOP_BLOCK_RATING_MATRIX_SQL = CURRENT_RATINGS_SQL + TOP_LISTS_SQL + """,
 bu AS (SELECT DISTINCT user_id, user_n FROM blk),
 bi AS (SELECT DISTINCT item_id, item_n FROM blk)
 SELECT bu.user_id, bi.item_id, CAST(s.rating AS DOUBLE) AS rating, bu.user_n, bi.item_n
@@ -155,7 +155,7 @@ LEFT JOIN (SELECT user_id, item_id, sum(rating) AS rating FROM blk GROUP BY ALL)
   ON s.user_id = bu.user_id AND s.item_id = bi.item_id
 """
 
-TOP_BLOCK_RATING_COUNTS_SQL = CURRENT_RATINGS_SQL + _TOPS + """,
+TOP_BLOCK_RATING_COUNTS_SQL = CURRENT_RATINGS_SQL + TOP_LISTS_SQL + """,
 bu AS (SELECT DISTINCT user_id FROM blk),
 bi AS (SELECT DISTINCT item_id FROM blk),
 ev AS (SELECT DISTINCT user_id, item_id, rating, rated_ts FROM valid)
