@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfactor.operators import encoding, ratings as rt, sampling
+from flickfactor.operators import encoding, ratings as rt, sampling, sketches
 from flickfactor.sources import read_table
 
 TOP_K = 15
@@ -102,6 +102,16 @@ def holdout_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_sizes(split)
 
 
+def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct users, movies and pairs among valid ratings."""
+    return sketches.approx_entity_counts(rt.valid_ratings(read_table(spark, data_dir, "ratings")))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rated movies from a frequent-items sketch of the current ratings."""
+    return sketches.approx_top_items(load_current_ratings(spark, data_dir), TOP_K)
+
+
 # --- DuckDB statements of the same results, used as test oracles -----------
 
 # R: valid ratings reduced to the latest row per (user, item), ties by higher rating.
