@@ -7,10 +7,16 @@ draws seeded He-normal starting vectors.
 
 from __future__ import annotations
 
+import logging
+import os
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfactor.operators import adam, init
+from flickfactor.operators import adam, dsgd, encoding, init, ratings as rt, sampling
+from flickfactor.operators.recommend import NumpyScorer, recommend_top_n
 from flickfactor.plans.profile import load_current_ratings
 from flickfactor.plans.workspace import run_folder
 from flickfactor.sources import read_table
@@ -51,3 +57,264 @@ def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit("user").alias("side"), "id", "factors")
             .unionByName(init.he_normal_factors(items, "item_id", "item", n_items, FACTORS)
                          .select(F.lit("item").alias("side"), "id", "factors")))
+
+
+LOG = logging.getLogger("flickfactor.training")
+SEED = 42
+# Learning rates per model. The reference rate of 0.001 assumes one long
+# sequence of batches; strata run in parallel and average the dense layers,
+# so fewer sequential steps reach each weight and a larger rate is used.
+NEURAL_LR = 0.005
+BIASED_LR = 0.005
+BIASED_EPOCHS = 5
+ALS_RANK, ALS_REG, ALS_ITERS = 50, 0.1, 10
+
+
+@dataclass
+class ExplicitData:
+    """Current ratings coded and split, as written to the run folder."""
+
+    ratings: DataFrame       # R
+    split: DataFrame         # user_id, item_id, user_code, item_code, rating, y, split
+    n_users: int
+    n_items: int
+    lo: float
+    hi: float
+    out_dir: str
+
+    @property
+    def train(self) -> DataFrame:
+        return self.split.filter(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.split.filter(F.col("split") == "test")
+
+
+def prepare_explicit(spark: SparkSession, data_dir: str, out_dir: str) -> ExplicitData:
+    """Write R, both id dictionaries and the seeded 90/10 split; report the profile."""
+    r_path = os.path.join(out_dir, "ratings_current")
+    load_current_ratings(spark, data_dir).select("user_id", "item_id", "rating").write.mode("overwrite").parquet(r_path)
+    r = spark.read.parquet(r_path)
+    prof = rt.rating_profile(r).first()
+    LOG.info("profile: %d users, %d items, ratings %.1f to %.1f",
+             prof["n_users"], prof["n_items"], prof["min_rating"], prof["max_rating"])
+    print(f"users={prof['n_users']} items={prof['n_items']} min_rating={prof['min_rating']} "
+          f"max_rating={prof['max_rating']}")
+    users = encoding.dense_codes(r, "user_id", "user_code")
+    items = encoding.dense_codes(r, "item_id", "item_code")
+    users.write.mode("overwrite").parquet(os.path.join(out_dir, "user_codes"))
+    items.write.mode("overwrite").parquet(os.path.join(out_dir, "item_codes"))
+    users = spark.read.parquet(os.path.join(out_dir, "user_codes"))
+    items = spark.read.parquet(os.path.join(out_dir, "item_codes"))
+    coded = (r.join(users, "user_id").join(items, "item_id")
+             .select("user_id", "item_id", "user_code", "item_code", "rating", F.col("rating").alias("y")))
+    split = sampling.holdout_split(coded, ["user_id", "item_id"], 0.1, SEED)
+    split_path = os.path.join(out_dir, "split")
+    split.write.mode("overwrite").partitionBy("split").parquet(split_path)
+    split = spark.read.parquet(split_path)
+    return ExplicitData(r, split, prof["n_users"], prof["n_items"], float(prof["min_rating"]),
+                        float(prof["max_rating"]), out_dir)
+
+
+def rating_examples_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded current ratings with a single-precision target and the exact seeded split."""
+    data = prepare_explicit(spark, data_dir, run_folder(spark, "rating_examples_split"))
+    sizes = sampling.split_sizes(data.split).collect()
+    print("split sizes: " + ", ".join(f"{r['split']}={r['n']}" for r in sizes))
+    return data.split.select("user_id", "item_id", "user_code", "item_code",
+                             F.col("rating").cast("float").alias("rating"), "split")
+
+
+def fit_als(train: DataFrame, rank: int = ALS_RANK, reg: float = ALS_REG, iters: int = ALS_ITERS):
+    """MLlib ALS on dense codes (ALS needs 32-bit ids, hence the codes)."""
+    als = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_code", itemCol="item_code",
+              ratingCol="rating", seed=SEED, coldStartStrategy="nan", checkpointInterval=5)
+    return als.fit(train.select(F.col("user_code").cast("int").alias("user_code"),
+                                F.col("item_code").cast("int").alias("item_code"), "rating"))
+
+
+def als_predict(model, rows: DataFrame) -> DataFrame:
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_code"), F.col("features").alias("p"))
+    items = model.itemFactors.select(F.col("id").cast("long").alias("item_code"), F.col("features").alias("q"))
+    from flickfactor.functions.vectors import dot
+    joined = rows.join(users, "user_code", "left").join(items, "item_code", "left")
+    pred = dot(F.col("p").cast("array<double>"), F.col("q").cast("array<double>"), model.rank)
+    return joined.withColumn("prediction", pred).drop("p", "q")
+
+
+def _write_als_factors(model, data: ExplicitData) -> None:
+    spark = data.ratings.sparkSession
+    ucodes = spark.read.parquet(os.path.join(data.out_dir, "user_codes"))
+    icodes = spark.read.parquet(os.path.join(data.out_dir, "item_codes"))
+    (model.userFactors.select(F.col("id").cast("long").alias("user_code"), F.col("features").alias("factors"))
+     .join(ucodes, "user_code").select("user_id", "factors")
+     .write.mode("overwrite").parquet(os.path.join(data.out_dir, "user_factors")))
+    (model.itemFactors.select(F.col("id").cast("long").alias("item_code"), F.col("features").alias("factors"))
+     .join(icodes, "item_code").select("item_id", "factors")
+     .write.mode("overwrite").parquet(os.path.join(data.out_dir, "item_factors")))
+
+
+def train_dot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the inner-product model (ALS) on the training rows; predict the holdout."""
+    data = prepare_explicit(spark, data_dir, run_folder(spark, "train_dot"))
+    model = fit_als(data.train)
+    _write_als_factors(model, data)
+    return als_predict(model, data.test).select("user_id", "item_id", "rating", "prediction")
+
+
+def _fit_dsgd(spark: SparkSession, data: ExplicitData, model: str, folder: str) -> dsgd.TrainedModel:
+    if model == "biased":
+        cfg = dsgd.TrainConfig(model="biased", lo=data.lo, hi=data.hi, lr=BIASED_LR, epochs=BIASED_EPOCHS, seed=SEED)
+    else:
+        cfg = dsgd.TrainConfig(model="neural", lo=data.lo, hi=data.hi, lr=NEURAL_LR, seed=SEED)
+    return dsgd.train(spark, data.train, data.n_users, data.n_items, cfg, os.path.join(data.out_dir, folder),
+                      test_rows=data.test)
+
+
+def _write_trained(spark: SparkSession, fitted: dsgd.TrainedModel, data: ExplicitData, folder: str) -> None:
+    """Factor tables keyed by the original ids, the dense weights and the loss history."""
+    out = os.path.join(data.out_dir, folder)
+    ucodes = spark.read.parquet(os.path.join(data.out_dir, "user_codes"))
+    icodes = spark.read.parquet(os.path.join(data.out_dir, "item_codes"))
+    (fitted.users.join(ucodes, F.col("code") == F.col("user_code"))
+     .select("user_id", F.col("w").alias("factors"), F.col("b").alias("bias"))
+     .write.mode("overwrite").parquet(os.path.join(out, "user_vectors")))
+    (fitted.items.join(icodes, F.col("code") == F.col("item_code"))
+     .select("item_id", F.col("w").alias("factors"), F.col("b").alias("bias"))
+     .write.mode("overwrite").parquet(os.path.join(out, "item_vectors")))
+    history_frame(spark, fitted.history).write.mode("overwrite").parquet(os.path.join(out, "loss_history"))
+    if fitted.dense is not None:
+        d = fitted.dense
+        rows = [(u, "hidden", d.wh[u].tolist(), float(d.bh[u])) for u in range(d.wh.shape[0])]
+        rows.append((d.wh.shape[0], "output", d.wo.tolist(), float(d.bo)))
+        (spark.createDataFrame(rows, "unit_id long, layer string, weights array<double>, bias double")
+         .write.mode("overwrite").parquet(os.path.join(out, "dense_weights")))
+
+
+def history_frame(spark: SparkSession, history: list) -> DataFrame:
+    rows = [(h["epoch"], h["loss"], h["val_loss"], h["train_mse"], h["val_mse"]) for h in history]
+    return spark.createDataFrame(rows, "epoch int, loss double, val_loss double, train_mse double, val_mse double")
+
+
+def train_biased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the biased model squashed to [lo, hi]; predict the holdout."""
+    data = prepare_explicit(spark, data_dir, run_folder(spark, "train_biased"))
+    fitted = _fit_dsgd(spark, data, "biased", "biased")
+    _write_trained(spark, fitted, data, "biased")
+    return dsgd.predict(fitted, data.test).select("user_id", "item_id", "rating", "prediction")
+
+
+def _explicit_neural(spark: SparkSession, data_dir: str):
+    data = prepare_explicit(spark, data_dir, run_folder(spark, "explicit_rating_training"))
+    fitted = _fit_dsgd(spark, data, "neural", "neural")
+    _write_trained(spark, fitted, data, "neural")
+    return data, fitted
+
+
+def explicit_rating_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole explicit job: clean, encode, split, train the neural model, predict the holdout."""
+    data, fitted = _explicit_neural(spark, data_dir)
+    preds = dsgd.predict(fitted, data.test).select("user_id", "item_id", "rating", "prediction")
+    path = os.path.join(data.out_dir, "holdout_predictions")
+    preds.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch training loss (dropout on) and holdout loss (dropout off) of the neural model."""
+    _, fitted = _explicit_neural(spark, data_dir)
+    return history_frame(spark, fitted.history)
+
+
+def compare_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean baseline, dot (ALS), biased and neural models on one split: test n, RMSE, MAE."""
+    data = prepare_explicit(spark, data_dir, run_folder(spark, "compare_model_variants"))
+    mean = data.train.agg(F.avg("rating")).first()[0]
+    test = data.test.select("user_id", "item_id", "user_code", "item_code", "rating", "y")
+    scored = {
+        "mean": test.withColumn("prediction", F.lit(float(mean))),
+        "dot": als_predict(fit_als(data.train), test),
+        "biased": dsgd.predict(_fit_dsgd(spark, data, "biased", "biased"), test),
+        "neural": dsgd.predict(_fit_dsgd(spark, data, "neural", "neural"), test),
+    }
+    parts = []
+    for name, df in scored.items():
+        err = F.col("rating") - F.col("prediction")
+        parts.append(df.filter(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                          F.avg(F.abs(err)).alias("mae"))
+                     .select(F.lit(name).alias("model"), "n", "rmse", "mae"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def recommend_unseen_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit ALS on all current ratings; each user's ten best-scoring unrated movies."""
+    out = run_folder(spark, "recommend_unseen_trained")
+    data = prepare_explicit(spark, data_dir, out)
+    model = fit_als(data.split)
+    _write_als_factors(model, data)
+    users = spark.read.parquet(os.path.join(out, "user_factors")).select(
+        "user_id", F.col("factors").cast("array<double>").alias("user_factors"), F.lit(0.0).alias("user_bias"))
+    items = spark.read.parquet(os.path.join(out, "item_factors")).select(
+        "item_id", F.col("factors").cast("array<double>").alias("item_factors"), F.lit(0.0).alias("item_bias"))
+    seen = data.ratings.select("user_id", "item_id")
+    recs = recommend_top_n(spark, users, items, seen, NumpyScorer("dot"), os.path.join(out, "candidates"),
+                           n=10, k=model.rank)
+    path = os.path.join(out, "recommendations")
+    recs.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- Implicit feedback model ------------------------------------------------
+
+def _implicit_inputs(spark: SparkSession, data_dir: str, out: str):
+    from flickfactor.plans import implicit as im
+    examples = im.build_implicit_examples(spark, read_table(spark, data_dir, "video_comments"), out)
+    split = im.split_examples(spark, examples, out)
+    n_users = spark.read.parquet(os.path.join(out, "user_codes")).count()
+    n_videos = spark.read.parquet(os.path.join(out, "video_codes")).count()
+    rows = split.select("user_id", "video_id", "user_code", F.col("video_code").alias("item_code"), "label", "split",
+                        F.col("label").cast("double").alias("y"))
+    return rows, n_users, n_videos
+
+
+def _implicit_config() -> dsgd.TrainConfig:
+    return dsgd.TrainConfig(model="neural", lo=0.0, hi=1.0, lr=NEURAL_LR, seed=SEED)
+
+
+def implicit_comment_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole implicit job: labelled examples, exact seeded split, neural model in [0, 1], holdout predictions."""
+    out = run_folder(spark, "implicit_comment_training")
+    rows, n_users, n_videos = _implicit_inputs(spark, data_dir, out)
+    train_rows, test_rows = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    fitted = dsgd.train(spark, train_rows, n_users, n_videos, _implicit_config(), os.path.join(out, "neural"),
+                        test_rows=test_rows)
+    history_frame(spark, fitted.history).write.mode("overwrite").parquet(os.path.join(out, "loss_history"))
+    preds = dsgd.predict(fitted, test_rows).select("user_id", "video_id", "label", "prediction")
+    path = os.path.join(out, "holdout_predictions")
+    preds.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def recommend_videos_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the implicit model on all examples; each engaged user's ten best videos not yet commented on."""
+    out = run_folder(spark, "recommend_videos_implicit")
+    rows, n_users, n_videos = _implicit_inputs(spark, data_dir, out)
+    fitted = dsgd.train(spark, rows, n_users, n_videos, _implicit_config(), os.path.join(out, "neural"))
+    ucodes = spark.read.parquet(os.path.join(out, "user_codes"))
+    vcodes = spark.read.parquet(os.path.join(out, "video_codes"))
+    users = (fitted.users.join(ucodes, F.col("code") == F.col("user_code"))
+             .select("user_id", F.col("w").alias("user_factors"), F.col("b").alias("user_bias")))
+    items = (fitted.items.join(vcodes, F.col("code") == F.col("video_code"))
+             .select(F.col("video_id").alias("item_id"), F.col("w").alias("item_factors"), F.col("b").alias("item_bias")))
+    seen = rows.filter("label = 1").select("user_id", F.col("video_id").alias("item_id"))
+    scorer = NumpyScorer("neural", 0.0, 1.0, fitted.dense.layers())
+    recs = recommend_top_n(spark, users, items, seen, scorer, os.path.join(out, "candidates"), n=10,
+                           item_col="video_id")
+    path = os.path.join(out, "recommendations")
+    recs.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
