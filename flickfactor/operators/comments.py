@@ -21,23 +21,32 @@ def distinct_export_rows(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["row_id"])
 
 
-def parsed_comments(raw: DataFrame) -> DataFrame:
-    """Distinct rows with a readable commenter id, in the comment-table columns."""
-    rows = distinct_export_rows(raw).withColumn("user_id", parse_uid())
+def with_parsed_uid(rows: DataFrame) -> DataFrame:
+    """Rows with a readable commenter id, in the comment-table columns (no deduplication)."""
+    rows = rows.withColumn("user_id", parse_uid())
     return (rows.filter(F.col("user_id").isNotNull())
             .select("row_id", "video_id", "comment_text",
                     F.timestamp_seconds("create_time").alias("created_at"),
                     "user_id", "description", "tag"))
 
 
+def parsed_comments(raw: DataFrame) -> DataFrame:
+    """Distinct rows with a readable commenter id, in the comment-table columns."""
+    return with_parsed_uid(distinct_export_rows(raw))
+
+
 def quarantined_comments(raw: DataFrame) -> DataFrame:
     rows = distinct_export_rows(raw).withColumn("reason", uid_reject_reason())
     return rows.filter(F.col("reason").isNotNull()).select("row_id", "comment_user_uid", "reason")
 
 
 def complete_comments(raw: DataFrame) -> DataFrame:
-    """Parsed rows with no missing field and no empty text."""
-    rows = parsed_comments(raw)
+    """Distinct parsed rows with no missing field and no empty text."""
+    return complete_rows(parsed_comments(raw))
+
+
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Row-wise completeness filter over parsed rows (usable on a stream)."""
     present = F.lit(True)
     for c in ["video_id", "comment_text", "created_at", "description", "tag"]:
         present = present & F.col(c).isNotNull()
