@@ -35,14 +35,18 @@ def _grad_sums(joined: DataFrame, key: str, other: str, k: int) -> DataFrame:
 
 
 def _adam_update(state: DataFrame, grads: DataFrame, n: int, l2: float, lr: float, t: int, k: int) -> DataFrame:
-    joined = state.join(grads, "id", "left")
+    """Element-wise Adam in three projections (gradient, moments, weights) over array columns."""
     scale = lr * math.sqrt(1 - BETA2 ** t) / (1 - BETA1 ** t)
-    g = [F.lit(2.0 / n) * F.coalesce(F.col(f"g{j}"), F.lit(0.0)) + F.lit(2.0 * l2) * F.col("w").getItem(j)
-         for j in range(k)]
-    m = [F.lit(BETA1) * F.col("m").getItem(j) + F.lit(1 - BETA1) * g[j] for j in range(k)]
-    v = [F.lit(BETA2) * F.col("v").getItem(j) + F.lit(1 - BETA2) * g[j] * g[j] for j in range(k)]
-    w = [F.col("w").getItem(j) - F.lit(scale) * m[j] / (F.sqrt(v[j]) + F.lit(EPS)) for j in range(k)]
-    return joined.select("id", F.array(*w).alias("w"), F.array(*m).alias("m"), F.array(*v).alias("v"))
+    data_grad = F.array(*[F.coalesce(F.col(f"g{j}"), F.lit(0.0)) for j in range(k)])
+    step1 = state.join(grads, "id", "left").select(
+        "id", "w", "m", "v",
+        F.zip_with(data_grad, "w", lambda d, w: F.lit(2.0 / n) * d + F.lit(2.0 * l2) * w).alias("g"))
+    step2 = step1.select(
+        "id", "w",
+        F.zip_with("m", "g", lambda m, g: F.lit(BETA1) * m + F.lit(1 - BETA1) * g).alias("m"),
+        F.zip_with("v", "g", lambda v, g: F.lit(BETA2) * v + F.lit(1 - BETA2) * g * g).alias("v"))
+    ratio = F.zip_with("m", "v", lambda m, v: m / (F.sqrt(v) + F.lit(EPS)))
+    return step2.select("id", F.zip_with("w", ratio, lambda w, r: w - F.lit(scale) * r).alias("w"), "m", "v")
 
 
 def dot_loss(r: DataFrame, users: DataFrame, items: DataFrame, l2: float, k: int) -> float:

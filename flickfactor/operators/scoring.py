@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.functions.vectors import as_double_array, dot, dot_const, rescale, sigmoid
+from flickfactor.functions.vectors import as_double_array, dot, rescale, sigmoid
 
 FACTORS = 50
 L2 = 1e-6
@@ -76,18 +76,27 @@ def biased_score(lo: float, hi: float, k: int = FACTORS) -> Column:
     return rescale(sigmoid(dot_score(k) + F.col("user_bias") + F.col("item_bias")), lo, hi)
 
 
+def _project(vec: str, weights: np.ndarray) -> Column:
+    """Weights (units x k) times a length-k array column, as an array of units values.
+
+    Runs once per id, before the join, as higher-order array functions; an
+    unrolled form would exceed the 64 KB limit of a generated method.
+    """
+    units = []
+    for row in weights:
+        w = F.array(*[F.lit(float(x)) for x in row])
+        units.append(F.aggregate(F.zip_with(F.col(vec), w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
+    return F.array(*units)
+
+
 def project_users(users: DataFrame, layers: DenseLayers) -> DataFrame:
     """Users' share of the hidden pre-activations: Wu.p per hidden unit."""
-    k = layers.k
-    cols = [dot_const("user_factors", layers.hidden_w[u, :k]) for u in range(layers.hidden_w.shape[0])]
-    return users.select("user_id", F.array(*cols).alias("user_hidden"))
+    return users.select("user_id", _project("user_factors", layers.hidden_w[:, :layers.k]).alias("user_hidden"))
 
 
 def project_items(items: DataFrame, layers: DenseLayers) -> DataFrame:
     """Items' share of the hidden pre-activations: Wi.q per hidden unit."""
-    k = layers.k
-    cols = [dot_const("item_factors", layers.hidden_w[u, k:]) for u in range(layers.hidden_w.shape[0])]
-    return items.select("item_id", F.array(*cols).alias("item_hidden"))
+    return items.select("item_id", _project("item_factors", layers.hidden_w[:, layers.k:]).alias("item_hidden"))
 
 
 def neural_score(layers: DenseLayers, lo: float, hi: float) -> Column:

@@ -161,32 +161,37 @@ def _month_batches(raw: DataFrame) -> DataFrame:
 
 
 def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
-                          stop_after: int | None = None) -> DataFrame:
+                          stop_after: int | None = None, months_per_job: int = 12) -> DataFrame:
     """Merge valid ratings into the keyed table one UTC month at a time, in month order.
 
-    Already committed months are skipped, so calling this again after a stop
-    resumes at the first unapplied month. `stop_after` applies at most that
-    many new batches (used to exercise restarts). Returns the keyed table.
+    Pending months are applied in order, `months_per_job` consecutive months
+    per Spark job (each month reduced to one row per pair in its own
+    partition), and committed after their job. Committed months are skipped,
+    so calling this again after a stop resumes at the first unapplied month.
+    `stop_after` applies at most that many new months (used to exercise
+    restarts). Returns the keyed table.
     """
     log = bt.BatchLog(spark, table_dir)
-    done = log.applied()
+    done = set(log.applied())
     staged = os.path.join(table_dir, "staged")
     if not done:
-        # One pass over the raw log, partitioned by month; each batch then reads one partition.
+        # One pass over the raw log, partitioned by month; each job then reads only its months.
         _month_batches(raw).write.mode("overwrite").partitionBy("batch_month").parquet(staged)
     months = sorted(r["batch_month"] for r in
                     spark.read.parquet(staged).select("batch_month").distinct().collect())
-    applied_now = 0
-    for seq, month in enumerate(months):
-        if month in done:
-            continue
-        if stop_after is not None and applied_now >= stop_after:
-            break
-        batch = spark.read.parquet(staged).filter(F.col("batch_month") == month)
-        reduced = rt.latest_per_pair(batch.select("user_id", "item_id", "rating", "rated_ts"))
-        bt.write_batch_partition(reduced, table_dir, "batch_month", month)
-        log.record(seq, month)
-        applied_now += 1
+    pending = [(seq, m) for seq, m in enumerate(months) if m not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    for start in range(0, len(pending), months_per_job):
+        chunk = pending[start:start + months_per_job]
+        labels = [m for _, m in chunk]
+        batch = spark.read.parquet(staged).filter(F.col("batch_month").isin(labels))
+        reduced = (batch.groupBy("batch_month", "user_id", "item_id")
+                   .agg(F.max(F.struct(F.col("rated_ts").alias("t"), F.col("rating").alias("r"))).alias("m"))
+                   .select("user_id", "item_id", F.col("m.r").alias("rating"), F.col("m.t").alias("rated_ts"),
+                           "batch_month"))
+        bt.write_batch_partitions(reduced, table_dir, "batch_month")
+        log.record_many(chunk[0][0], labels)
     return keyed_rating_table(spark, table_dir)
 
 
