@@ -17,9 +17,13 @@ def _on_scale(rating: Column) -> Column:
 
 
 def is_valid_rating(item_id="item_id", rating="rating", rated_ts="rated_ts") -> Column:
-    """True for a rating row that names an item, is on the star scale and has a positive time."""
+    """True for a rating row that names an item, is on the star scale and has a positive time.
+
+    A plain conjunction (null counts as false in a filter), so the scale test
+    and the time test push down to the Parquet scan.
+    """
     i, r, t = F.col(item_id), F.col(rating), F.col(rated_ts)
-    return F.coalesce(i.isNotNull() & _on_scale(r) & t.isNotNull() & (t > 0), F.lit(False))
+    return i.isNotNull() & t.isNotNull() & (t > 0) & _on_scale(r)
 
 
 def rating_reject_reason(item_id="item_id", rating="rating", rated_ts="rated_ts") -> Column:

@@ -36,10 +36,17 @@ def quarantined_ratings(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_pair(valid: DataFrame, time_col: str = "rated_ts") -> DataFrame:
-    """One row per (user_id, item_id): greatest time, ties by higher rating."""
-    return (valid.groupBy("user_id", "item_id")
-            .agg(F.max(F.struct(F.col(time_col).alias("t"), F.col("rating").alias("r"))).alias("m"))
-            .select("user_id", "item_id", F.col("m.r").alias("rating"), F.col("m.t").alias(time_col)))
+    """One row per (user_id, item_id): greatest time, ties by higher rating.
+
+    Valid ratings are half stars from 0.5 to 5.0, so 2 * rating fits in four
+    bits: (time * 16 + 2 * rating) orders rows by time, then rating. Its max is
+    a fixed-width hash aggregate with partial aggregation before the shuffle.
+    """
+    packed = F.col(time_col) * F.lit(16) + (F.col("rating") * F.lit(2)).cast("long")
+    best = valid.groupBy("user_id", "item_id").agg(F.max(packed).alias("_m"))
+    return best.select("user_id", "item_id",
+                       (F.col("_m").bitwiseAND(F.lit(15)).cast("double") / F.lit(2.0)).alias("rating"),
+                       F.shiftright("_m", 4).alias(time_col))
 
 
 def current_ratings(raw: DataFrame) -> DataFrame:
