@@ -70,7 +70,8 @@ def adam_dot(spark: SparkSession, r: DataFrame, user_vectors: DataFrame, movie_v
     items = _factor_state(movie_vectors, "item_id", k)
     ids_u = users.select(F.col("id").alias("user_id"))
     ids_i = items.select(F.col("id").alias("item_id"))
-    rated = r.join(ids_u, "user_id", "left_semi").join(ids_i, "item_id", "left_semi")
+    # Every step and both loss evaluations read the same rated pairs; keep them.
+    rated = r.join(ids_u, "user_id", "left_semi").join(ids_i, "item_id", "left_semi").persist()
     n = rated.count()
     loss_start = dot_loss(rated, users, items, l2, k)
     for t in range(1, steps + 1):
@@ -86,4 +87,5 @@ def adam_dot(spark: SparkSession, r: DataFrame, user_vectors: DataFrame, movie_v
         new_i.write.mode("overwrite").parquet(pi)
         users, items = spark.read.parquet(pu), spark.read.parquet(pi)
     loss_end = dot_loss(rated, users, items, l2, k)
+    rated.unpersist()
     return users, items, loss_start, loss_end
