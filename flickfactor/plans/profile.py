@@ -89,11 +89,20 @@ def top_items_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both id dictionaries in one table: (kind, id, code)."""
+    """Write the user and movie dictionaries; return both as (kind, id, code)."""
+    import os
+
+    from flickfactor.plans.workspace import run_folder
+
+    out = run_folder(spark, "encode_ids")
     r = load_current_ratings(spark, data_dir).cache()
-    users = encoding.dense_codes(r, "user_id").select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "code")
-    items = encoding.dense_codes(r, "item_id").select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "code")
-    return users.unionByName(items)
+    encoding.dense_codes(r, "user_id").write.mode("overwrite").parquet(os.path.join(out, "user_codes"))
+    encoding.dense_codes(r, "item_id").write.mode("overwrite").parquet(os.path.join(out, "item_codes"))
+    r.unpersist()
+    users = spark.read.parquet(os.path.join(out, "user_codes"))
+    items = spark.read.parquet(os.path.join(out, "item_codes"))
+    return (users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "code")
+            .unionByName(items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "code")))
 
 
 def holdout_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

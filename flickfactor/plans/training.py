@@ -205,22 +205,28 @@ def train_biased(spark: SparkSession, data_dir: str) -> DataFrame:
     return dsgd.predict(fitted, data.test).select("user_id", "item_id", "rating", "prediction")
 
 
-def _explicit_neural(spark: SparkSession, data_dir: str):
-    data = prepare_explicit(spark, data_dir, run_folder(spark, "explicit_rating_training"))
+def _explicit_neural(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    data = prepare_explicit(spark, data_dir, out_dir or run_folder(spark, "explicit_rating_training"))
     fitted = _fit_dsgd(spark, data, "neural", "neural")
     _write_trained(spark, fitted, data, "neural")
     return data, fitted
 
 
-def explicit_rating_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole explicit job: clean, encode, split, train the neural model, predict the holdout."""
-    data, fitted = _explicit_neural(spark, data_dir)
+def run_explicit_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The explicit job in a given run folder; called again on the same folder after a
+    stop, it rebuilds the (deterministic) inputs and resumes after the last finished epoch."""
+    data, fitted = _explicit_neural(spark, data_dir, out_dir)
     preds = dsgd.predict(fitted, data.test).select("user_id", "item_id", "rating", "prediction")
     path = os.path.join(data.out_dir, "holdout_predictions")
     preds.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def explicit_rating_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole explicit job: clean, encode, split, train the neural model, predict the holdout."""
+    return run_explicit_training(spark, data_dir, run_folder(spark, "explicit_rating_training"))
+
+
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch training loss (dropout on) and holdout loss (dropout off) of the neural model."""
     _, fitted = _explicit_neural(spark, data_dir)

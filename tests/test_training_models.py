@@ -92,3 +92,15 @@ def test_trained_recommendations_are_unseen(spark, sf0001):
         assert [x.rank for x in items] == list(range(1, len(items) + 1))
         scores = [round(x.score, 6) for x in items]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_explicit_job_rerun_on_same_folder_resumes(spark, sf0001):
+    out = run_folder(spark, "test-explicit-rerun")
+    first = tr.run_explicit_training(spark, sf0001, out).collect()
+    again = tr.run_explicit_training(spark, sf0001, out).collect()
+    key = lambda r: (r.user_id, r.item_id)
+    assert [(key(r), r.prediction) for r in sorted(first, key=key)] == \
+        [(key(r), r.prediction) for r in sorted(again, key=key)]
+    lo = min(r.rating for r in first)
+    assert all(r.prediction is not None for r in first)
+    assert lo >= 0.5
