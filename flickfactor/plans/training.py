@@ -61,7 +61,7 @@ def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG = logging.getLogger("flickfactor.training")
 SEED = 42
-# Learning rates per model. The reference rate of 0.001 assumes one long
+# Learning rates per model. The common Adam rate of 0.001 assumes one long
 # sequence of batches; strata run in parallel and average the dense layers,
 # so fewer sequential steps reach each weight and a larger rate is used.
 NEURAL_LR = 0.005
