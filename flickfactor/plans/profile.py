@@ -60,9 +60,10 @@ def top_block_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per block cell: valid rating events (re-ratings included) and their mean rating."""
     raw = read_table(spark, data_dir, "ratings")
     cells = top_block_rating_matrix(spark, data_dir).select("user_id", "item_id")
-    events = (rt.clean_rating_log(raw)
-              .join(F.broadcast(cells.select("user_id").distinct()), "user_id")
-              .join(F.broadcast(cells.select("item_id").distinct()), "item_id")
+    # At most 15 users and 15 items: restrict the raw log to them before deduplicating.
+    in_block = (raw.join(F.broadcast(cells.select("user_id").distinct()), "user_id", "left_semi")
+                .join(F.broadcast(cells.select("item_id").distinct()), "item_id", "left_semi"))
+    events = (rt.clean_rating_log(in_block)
               .groupBy("user_id", "item_id")
               .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating")))
     return (cells.join(events, ["user_id", "item_id"], "left")
