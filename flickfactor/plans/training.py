@@ -324,3 +324,12 @@ def recommend_videos_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(out, "recommendations")
     recs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def implicit_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch training loss (dropout on) and holdout loss (dropout off) of the implicit model."""
+    out = run_folder(spark, "implicit_loss_history")
+    rows, n_users, n_videos = _implicit_inputs(spark, data_dir, out)
+    fitted = dsgd.train(spark, rows.filter("split = 'train'"), n_users, n_videos, _implicit_config(),
+                        os.path.join(out, "neural"), test_rows=rows.filter("split = 'test'"))
+    return history_frame(spark, fitted.history)

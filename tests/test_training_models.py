@@ -104,3 +104,9 @@ def test_explicit_job_rerun_on_same_folder_resumes(spark, sf0001):
     lo = min(r.rating for r in first)
     assert all(r.prediction is not None for r in first)
     assert lo >= 0.5
+
+
+def test_implicit_loss_history_has_five_epochs(spark, sf0001):
+    rows = tr.implicit_loss_history(spark, sf0001).orderBy("epoch").collect()
+    assert [r.epoch for r in rows] == [1, 2, 3, 4, 5]
+    assert all(r.loss is not None and r.val_loss is not None for r in rows)
