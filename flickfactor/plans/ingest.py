@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flickfactor.functions.text import normalise_tag
+from flickfactor.functions.timecols import utc_month, utc_year
 from flickfactor.functions.validation import is_valid_rating
 from flickfactor.operators import batches as bt, comments as cm, ratings as rt
 from flickfactor.plans.workspace import run_folder
@@ -25,7 +26,7 @@ def write_rating_log(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean rating log (partitioned by year) and the quarantine table."""
     clean_path = os.path.join(out_dir, "ratings_clean")
     quarantine_path = os.path.join(out_dir, "ratings_quarantine")
-    (rt.clean_rating_log(raw).withColumn("year", F.year("rated_at"))
+    (rt.clean_rating_log(raw).withColumn("year", utc_year(F.unix_seconds("rated_at")))
      .write.mode("overwrite").partitionBy("year").parquet(clean_path))
     rt.quarantined_ratings(raw).write.mode("overwrite").parquet(quarantine_path)
     return {"clean": clean_path, "quarantine": quarantine_path}
@@ -157,7 +158,7 @@ FROM ({DISTINCT_COMMENTS_SQL}) WHERE {PARSED_UID_SQL} IS NULL
 
 def _month_batches(raw: DataFrame) -> DataFrame:
     valid = raw.filter(is_valid_rating())
-    return valid.withColumn("batch_month", F.date_format(F.timestamp_seconds("rated_ts"), "yyyy-MM"))
+    return valid.withColumn("batch_month", utc_month("rated_ts"))
 
 
 def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flickfactor.functions.timecols import utc_date
 from flickfactor.functions.validation import is_valid_rating
 from flickfactor.operators.comments import complete_rows, with_parsed_uid
 from flickfactor.plans.workspace import run_folder
@@ -38,10 +39,6 @@ def _valid_events(spark, source_dir, glob, max_files):
     return rows.dropDuplicates([*_RAW, "rated_at"])
 
 
-def _utc_day(ts_seconds: str):
-    return F.date_from_unix_date(F.floor(F.col(ts_seconds) / 86400).cast("int"))
-
-
 def item_rating_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
                               glob: str | None = None, max_files: int | None = None) -> DataFrame:
     events = _valid_events(spark, source_dir, glob, max_files)
@@ -70,7 +67,7 @@ def latest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def daily_rating_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                glob: str | None = None, max_files: int | None = None) -> DataFrame:
     events = _valid_events(spark, source_dir, glob, max_files)
-    sink = batch_folder_sink(out_dir, lambda b: b.groupBy(_utc_day("rated_ts").alias("day"), "user_id")
+    sink = batch_folder_sink(out_dir, lambda b: b.groupBy(utc_date("rated_ts").alias("day"), "user_id")
                              .agg(F.count(F.lit(1)).alias("n")))
     run_until_caught_up(events, out_dir, sink)
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("user_id", T.LongType()),
