@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.operators import comments as cm, encoding, negatives as ng, sampling
-from flickfactor.plans.workspace import run_folder
+from flickfactor.plans.workspace import checkpointed, run_folder
 from flickfactor.sources import read_table
 
 MIN_EVENTS = 5
@@ -59,11 +59,11 @@ def top_videos_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ng.negative_candidates(comment_positives(spark, data_dir).cache(), DRAWS, SEED)
+    return ng.negative_candidates(checkpointed(comment_positives(spark, data_dir)), DRAWS, SEED)
 
 
 def implicit_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ng.implicit_negatives(comment_positives(spark, data_dir).cache(), DRAWS, SEED)
+    return ng.implicit_negatives(checkpointed(comment_positives(spark, data_dir)), DRAWS, SEED)
 
 
 def build_implicit_examples(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:

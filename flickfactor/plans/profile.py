@@ -107,7 +107,9 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = load_current_ratings(spark, data_dir).cache()
+    from flickfactor.plans.workspace import checkpointed
+
+    r = checkpointed(load_current_ratings(spark, data_dir))
     split = sampling.holdout_split(r, ["user_id", "item_id"], 0.1, 42)
     return sampling.split_sizes(split)
 

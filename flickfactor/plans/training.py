@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flickfactor.operators import adam, dsgd, encoding, init, ratings as rt, sampling
 from flickfactor.operators.recommend import NumpyScorer, recommend_top_n
 from flickfactor.plans.profile import load_current_ratings
-from flickfactor.plans.workspace import run_folder
+from flickfactor.plans.workspace import checkpointed, run_folder
 from flickfactor.sources import read_table
 
 FACTORS = 50
@@ -49,7 +49,7 @@ def full_batch_adam_dot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded He-normal starting vectors for every user and movie of the current ratings."""
-    r = load_current_ratings(spark, data_dir).select("user_id", "item_id").cache()
+    r = checkpointed(load_current_ratings(spark, data_dir).select("user_id", "item_id"))
     users = r.select("user_id").distinct()
     items = r.select("item_id").distinct()
     n_users, n_items = users.count(), items.count()
