@@ -31,11 +31,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise `df` once in the shared checkpoint folder and cut its lineage.
+    """Write `df` once as a Parquet table under the shared checkpoint folder and read it back.
 
     Used for intermediates that a job reads several times (actions that size
-    later steps, then the plan itself); unlike a cache it holds no executor
-    memory and survives the loss of executors.
+    later steps, then the plan itself). The read-back has no lineage to
+    recompute, holds no executor memory, and survives the loss of executors;
+    unlike `DataFrame.checkpoint` it computes its input only once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "intermediate")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
