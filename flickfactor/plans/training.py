@@ -333,3 +333,39 @@ def implicit_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = dsgd.train(spark, rows.filter("split = 'train'"), n_users, n_videos, _implicit_config(),
                         os.path.join(out, "neural"), test_rows=rows.filter("split = 'test'"))
     return history_frame(spark, fitted.history)
+
+
+# --- DuckDB statement of one full-batch Adam step, used as a test oracle ------
+
+ADAM_STEP_DOT_SQL = """
+WITH valid AS (
+  SELECT user_id, item_id, rating, rated_ts FROM ratings
+  WHERE item_id IS NOT NULL AND rated_ts > 0 AND NOT isnan(rating)
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+), r AS (
+  SELECT user_id, item_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_ts DESC, rating DESC) AS rn
+    FROM valid) WHERE rn = 1
+), e AS (
+  SELECT r.user_id, r.item_id, CAST(u.factors AS DOUBLE[]) AS uf, CAST(m.factors AS DOUBLE[]) AS qf,
+         list_dot_product(CAST(u.factors AS DOUBLE[]), CAST(m.factors AS DOUBLE[])) - r.rating AS err
+  FROM r JOIN user_vectors u USING (user_id) JOIN movie_vectors m USING (item_id)
+), cnt AS (SELECT count(*) AS n FROM e),
+dims AS (SELECT range + 1 AS j FROM range(50)),
+gu AS (SELECT user_id AS id, j, sum(err * qf[j]) AS s FROM e, dims GROUP BY user_id, j),
+gi AS (SELECT item_id AS id, j, sum(err * uf[j]) AS s FROM e, dims GROUP BY item_id, j),
+w AS (
+  SELECT 'user' AS side, user_id AS id, j, CAST(factors AS DOUBLE[])[j] AS w FROM user_vectors, dims
+  UNION ALL
+  SELECT 'item', item_id, j, CAST(factors AS DOUBLE[])[j] FROM movie_vectors, dims
+), g AS (
+  SELECT w.side, w.id, w.j, w.w,
+         2.0 / cnt.n * coalesce(CASE WHEN w.side = 'user' THEN gu.s ELSE gi.s END, 0) + 2e-6 * w.w AS g
+  FROM w CROSS JOIN cnt
+  LEFT JOIN gu ON w.side = 'user' AND gu.id = w.id AND gu.j = w.j
+  LEFT JOIN gi ON w.side = 'item' AND gi.id = w.id AND gi.j = w.j
+)
+SELECT side, id,
+       list(w - 0.001 * sqrt(1 - 0.999) / (1 - 0.9) * (0.1 * g) / (sqrt(0.001 * g * g) + 1e-7) ORDER BY j) AS factors
+FROM g GROUP BY side, id
+"""

@@ -91,3 +91,10 @@ def test_sketches_are_close(spark, sf001):
     fifteenth = sorted(true.values(), reverse=True)[14]
     must = {i for i, c in true.items() if c > fifteenth + 0.002 * total}
     assert must <= {r.item_id for r in approx}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_one_adam_step_matches_sql(spark, request, folder):
+    from tests.oracle import assert_matches
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(tr.adam_step_dot(spark, data_dir), tr.ADAM_STEP_DOT_SQL, data_dir)
