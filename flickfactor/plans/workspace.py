@@ -13,8 +13,6 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 
