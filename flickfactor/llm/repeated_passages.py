@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flickfactor.llm.id_filter import likely_rows
 from flickfactor.llm.textblocks import lower_ascii, shingle_hashes, span_hashes, string_blocks, word_spans
 from flickfactor.llm.winnowing import window_minima
 from flickfactor.plans.workspace import checkpointed
@@ -253,7 +254,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         F.struct(F.lit(side).alias("side"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.element_at(at, 1) - CONTEXT_BYTES).alias("low"),
                  (F.element_at(at, -1) + CONTEXT_BYTES).alias("high"))
         for side, owner, at in ((0, "id", "bytes"), (1, "source", "source_bytes"))])).alias("s"), "*")
-    cut = (slices.join(rows.select(F.col("id").alias("owner_id"), F.col("text").cast("binary").alias("data")), F.col("s.owner") == F.col("owner_id"))
+    owners = slices.select(F.col("s.owner").alias("id")).distinct()
+    cut = (slices.join(likely_rows(rows, owners).select(F.col("id").alias("owner_id"), F.col("text").cast("binary").alias("data")), F.col("s.owner") == F.col("owner_id"))
            .select("id", "source", "bytes", "source_bytes", F.struct("s.side", "s.low", F.expr("substring(data, s.low + 1, s.high - s.low)").alias("part")).alias("slice")))
     pairs = (cut.groupBy("id", "source", "bytes", "source_bytes").agg(F.array_sort(F.collect_list("slice")).alias("two"))
              .select("id", "source", *[F.col("two")[k]["low"].alias(f"low{k}") for k in (0, 1)], "bytes", "source_bytes",

@@ -18,6 +18,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flickfactor.llm.id_filter import likely_rows
 from flickfactor.plans.workspace import checkpointed
 
 
@@ -120,7 +121,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_colu
                    for r in rules if queries[r.kind]]
         kinds = [r.kind for r in rules if queries[r.kind]]
         candidates = postings.groupBy("id").agg(*allowed).where(reduce(Column.__or__, [F.col(f"`{k}`") for k in kinds]))
-        candidates = checkpointed(rows.join(candidates, "id"))
+        candidates = checkpointed(candidates)
+        candidates = checkpointed(likely_rows(rows, candidates).join(candidates, "id"))
         found += [_matches(candidates.where(F.col(f"`{r.kind}`")), r, k) for k, r in enumerate(rules) if queries[r.kind]]
     found += [_matches(rows, r, k) for k, r in enumerate(rules) if not queries[r.kind]]
     # Positions are running sums over the matches of a text.
