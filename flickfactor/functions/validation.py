@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 RATING_SCALE = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 # Commenter ids: digits, optionally followed by '.' and zeros (a float export).
-_UID_PATTERN = r"^([0-9]+)(\.0+)?$"
+_UID_PATTERN = r"^([0-9]+)(\.0+)?\z"
 
 
 def _on_scale(rating: Column) -> Column:

@@ -168,19 +168,19 @@ def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
     Pending months are applied in order, `months_per_job` consecutive months
     per Spark job (each month reduced to one row per pair in its own
     partition), and committed after their job. Committed months are skipped,
-    so calling this again after a stop resumes at the first unapplied month.
+    so calling this again resumes after a stop and merges months that are new in `raw`.
     `stop_after` applies at most that many new months (used to exercise
     restarts). Returns the keyed table.
     """
     log = bt.BatchLog(spark, table_dir)
     done = set(log.applied())
-    staged = os.path.join(table_dir, "staged")
-    if not done:
-        # One pass over the raw log, partitioned by month; each job then reads only its months.
-        _month_batches(raw).write.mode("overwrite").partitionBy("batch_month").parquet(staged)
-    months = sorted(r["batch_month"] for r in
-                    spark.read.parquet(staged).select("batch_month").distinct().collect())
-    pending = [(seq, m) for seq, m in enumerate(months) if m not in done]
+    new = _month_batches(raw).filter(~F.col("batch_month").isin(done)) if done else _month_batches(raw)
+    months = sorted(r["batch_month"] for r in new.select("batch_month").distinct().collect())
+    # One pass over the months that aren't committed yet, partitioned by month; each job then reads only its months.
+    staged = os.path.join(table_dir, f"staged_after_{len(done)}")
+    if months:
+        new.repartition("batch_month", "user_id").write.mode("overwrite").partitionBy("batch_month").parquet(staged)
+    pending = list(enumerate(months, len(done)))
     if stop_after is not None:
         pending = pending[:stop_after]
     for start in range(0, len(pending), months_per_job):

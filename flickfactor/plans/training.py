@@ -269,7 +269,7 @@ def recommend_unseen_trained(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id", F.col("factors").cast("array<double>").alias("item_factors"), F.lit(0.0).alias("item_bias"))
     seen = data.ratings.select("user_id", "item_id")
     recs = recommend_top_n(spark, users, items, seen, NumpyScorer("dot"), os.path.join(out, "candidates"),
-                           n=10, k=model.rank)
+                           n=10, decimals=None, k=model.rank)
     path = os.path.join(out, "recommendations")
     recs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -319,7 +319,7 @@ def recommend_videos_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
              .select(F.col("video_id").alias("item_id"), F.col("w").alias("item_factors"), F.col("b").alias("item_bias")))
     seen = rows.filter("label = 1").select("user_id", F.col("video_id").alias("item_id"))
     scorer = NumpyScorer("neural", 0.0, 1.0, fitted.dense.layers())
-    recs = recommend_top_n(spark, users, items, seen, scorer, os.path.join(out, "candidates"), n=10,
+    recs = recommend_top_n(spark, users, items, seen, scorer, os.path.join(out, "candidates"), n=10, decimals=None,
                            item_col="video_id")
     path = os.path.join(out, "recommendations")
     recs.write.mode("overwrite").parquet(path)

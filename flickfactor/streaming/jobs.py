@@ -1,13 +1,14 @@
 """Streaming maintenance jobs.
 
 * item rating counts: exact repeats removed by streaming deduplication
-  (event-time watermark, so state is bounded), counts per micro-batch summed;
+  over all keys seen (use the RocksDB state store for large logs), counts per
+  micro-batch summed;
 * latest ratings: a streaming max-per-pair aggregation (the keyed table is the
   state), updated pairs upserted by batch;
 * first comments: a streaming min-per-(user, video) aggregation;
 * daily rating counts: deduplicated events bucketed by their UTC event day,
-  per-(day, user) counts per batch, so rows up to the lateness allowance late
-  still land in their own day;
+  per-(day, user) counts per batch, so rows land in their own day however late
+  they come;
 * video audience counts: export rows deduplicated by row id, per-(video,
   user) comment counts per batch.
 
@@ -27,7 +28,7 @@ from flickfactor.functions.validation import is_valid_rating
 from flickfactor.operators.comments import complete_rows, with_parsed_uid
 from flickfactor.plans.workspace import run_folder
 from flickfactor.streaming.sinks import (
-    LATENESS, batch_folder_sink, read_stream, read_updates, run_until_caught_up,
+    batch_folder_sink, read_stream, read_updates, run_until_caught_up,
 )
 
 _RAW = ["user_id", "item_id", "rating", "rated_ts"]
@@ -35,8 +36,8 @@ _RAW = ["user_id", "item_id", "rating", "rated_ts"]
 
 def _valid_events(spark, source_dir, glob, max_files):
     rows = read_stream(spark, source_dir, "ratings", glob, max_files).filter(is_valid_rating())
-    rows = rows.withColumn("rated_at", F.timestamp_seconds("rated_ts")).withWatermark("rated_at", LATENESS)
-    return rows.dropDuplicates([*_RAW, "rated_at"])
+    # No watermark: however late a row comes, it counts, and a wrong date in the future closes nothing.
+    return rows.dropDuplicates(_RAW)
 
 
 def item_rating_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -98,7 +99,7 @@ def first_comments_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def video_audience_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                  glob: str | None = None, max_files: int | None = None) -> DataFrame:
     rows = _complete_comment_stream(spark, source_dir, glob, max_files)
-    rows = rows.withWatermark("created_at", LATENESS).dropDuplicates(["row_id", "created_at"])
+    rows = rows.dropDuplicates(["row_id"])
     sink = batch_folder_sink(out_dir, lambda b: b.groupBy("video_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
     run_until_caught_up(rows, out_dir, sink)
     schema = T.StructType([T.StructField("video_id", T.LongType()), T.StructField("user_id", T.LongType()),

@@ -20,13 +20,16 @@ from pyspark.sql import types as T
 
 from flickfactor.sources.schemas import SCHEMAS
 
-# Rows may arrive up to 120 days after their event time; state is kept longer than that.
-LATENESS = "180 days"
-
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}.parquet")
+    """Files of a table as they appear: those in `source_dir` that match `glob`, or else the table's own file or folder."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    else:
+        # Streams take a single file only by a pattern.
+        source_dir = os.path.join(source_dir, f"{table}.parque[t]")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flickfactor.functions.text import normalise_tag_text
+from flickfactor.functions.validation import parse_uid
 from flickfactor.plans import ingest as ig
 from flickfactor.plans.workspace import run_folder
 from flickfactor.sources import read_table
@@ -66,3 +67,15 @@ def test_monthly_batches_restart_and_match_latest(spark, sf0001):
     assert again.exceptAll(full).count() == 0
     bad = full.filter(F.date_format("rated_at", "yyyy-MM") != F.col("batch_month")).count()
     assert bad == 0
+
+
+def test_months_that_arrive_later_are_merged(spark):
+    rows = lambda *r: spark.createDataFrame(r, "user_id long, item_id long, rating double, rated_ts long")
+    early, late = (1, 7, 4.0, 1_500_000_000), (1, 7, 2.0, 1_510_000_000)
+    table_dir = run_folder(spark, "late-months")
+    ig.apply_monthly_batches(spark, rows(early), table_dir)
+    merged = ig.apply_monthly_batches(spark, rows(early, late, (2, 7, 5.0, 1_520_000_000)), table_dir)
+    assert sorted((r["user_id"], r["rating"]) for r in merged.collect()) == [(1, 2.0), (2, 5.0)]
+    # An id followed by a line break is not an id.
+    ids = spark.createDataFrame([("123\n",), ("123.0",)], "comment_user_uid string").select(parse_uid().alias("id"))
+    assert [r["id"] for r in ids.collect()] == [None, 123]

@@ -54,3 +54,17 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001, kind):
     sql = {"item_counts": sj.STREAM_ITEM_RATING_COUNTS_SQL, "latest": sj.STREAM_LATEST_RATINGS_SQL,
            "daily": sj.STREAM_DAILY_RATING_COUNTS_SQL, "audience": sj.STREAM_VIDEO_AUDIENCE_COUNTS_SQL}[kind]
     assert_matches(got, sql, sf0001)
+
+
+def test_folder_tables_late_and_misdated_rows(spark):
+    """A table stored as a folder of part files; rows a year late and one dated far ahead all count."""
+    day = 86_400
+    base = 1_500_000_000
+    source = run_folder(spark, "stream-folder")
+    rows = lambda *r: spark.createDataFrame(r, "user_id long, item_id long, rating double, rated_ts long")
+    table = os.path.join(source, "ratings.parquet")
+    rows((1, 7, 4.0, base), (2, 7, 4.0, base + 8_000 * day)).repartition(2).write.parquet(table)
+    out = run_folder(spark, "stream-folder-out")
+    sj.item_rating_counts_stream(spark, source, out)
+    rows((3, 7, 3.0, base - 365 * day), (1, 7, 4.0, base)).write.mode("append").parquet(table)
+    assert [r["n"] for r in sj.item_rating_counts_stream(spark, source, out).collect()] == [3]
