@@ -1,12 +1,13 @@
 """Full-batch Adam on the inner-product model, as table updates.
 
-One step: join the current factors to the ratings, take each row's error,
-sum err * q per user and err * p per item as 50 plain sum aggregates (hash
+One step: join the current factors to the ratings once, take each row's error,
+and give it to the user with the item's vector and to the item with the user's.
+The sums of err * vector per side and id are 50 plain sum aggregates (hash
 aggregation with map-side combine, so a very active user or a popular item is
-pre-reduced per partition), left-join the sums to the factor tables so ids
-without ratings still decay under L2, and apply Adam element-wise as Column
-arithmetic. Moments are columns of the factor tables. Each step's tables are
-written to the shared folder, which cuts the lineage.
+pre-reduced per partition). They are left-joined to the factor table, so ids
+without ratings still decay under L2, and Adam is applied element-wise as Column
+arithmetic. Both sides are one table with the moments as columns, written to the
+shared folder after each step, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,78 +15,78 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.functions.vectors import dot
+from flickfactor.plans.workspace import checkpointed
 
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-7
 
 
-def _factor_state(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
+def _factor_state(vectors: DataFrame, id_col: str, side: str, k: int) -> DataFrame:
     zeros = F.array(*[F.lit(0.0)] * k)
-    return vectors.select(F.col(id_col).alias("id"), F.col("factors").cast("array<double>").alias("w"),
-                          zeros.alias("m"), zeros.alias("v"))
+    return vectors.select(F.lit(side).alias("side"), F.col(id_col).alias("id"),
+                          F.col("factors").cast("array<double>").alias("w"), zeros.alias("m"), zeros.alias("v"))
 
 
-def _grad_sums(joined: DataFrame, key: str, other: str, k: int) -> DataFrame:
-    err = F.col("_err")
-    return joined.groupBy(F.col(key).alias("id")).agg(
-        *[F.sum(err * F.col(other).getItem(j)).alias(f"g{j}") for j in range(k)])
+def _with_vectors(rated: DataFrame, state: DataFrame) -> DataFrame:
+    """Rated pairs with the user's vector p and the item's vector q; pairs without both go."""
+    users = state.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("w").alias("p"))
+    items = state.where("side = 'item'").select(F.col("id").alias("item_id"), F.col("w").alias("q"))
+    return rated.join(users, "user_id").join(items, "item_id")
+
+
+def _grad_sums(joined: DataFrame, k: int) -> DataFrame:
+    """Sums of err * the other side's vector for each (side, id)."""
+    err = dot("p", "q", k) - F.col("rating")
+    given = F.explode(F.array(
+        F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("q").alias("other")),
+        F.struct(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("p").alias("other")))).alias("to")
+    return (joined.select(err.alias("_err"), given).groupBy("to.side", "to.id")
+            .agg(*[F.sum(F.col("_err") * F.col("to.other").getItem(j)).alias(f"g{j}") for j in range(k)]))
 
 
 def _adam_update(state: DataFrame, grads: DataFrame, n: int, l2: float, lr: float, t: int, k: int) -> DataFrame:
     """Element-wise Adam in three projections (gradient, moments, weights) over array columns."""
     scale = lr * math.sqrt(1 - BETA2 ** t) / (1 - BETA1 ** t)
     data_grad = F.array(*[F.coalesce(F.col(f"g{j}"), F.lit(0.0)) for j in range(k)])
-    step1 = state.join(grads, "id", "left").select(
-        "id", "w", "m", "v",
+    step1 = state.join(grads, ["side", "id"], "left").select(
+        "side", "id", "w", "m", "v",
         F.zip_with(data_grad, "w", lambda d, w: F.lit(2.0 / n) * d + F.lit(2.0 * l2) * w).alias("g"))
     step2 = step1.select(
-        "id", "w",
+        "side", "id", "w",
         F.zip_with("m", "g", lambda m, g: F.lit(BETA1) * m + F.lit(1 - BETA1) * g).alias("m"),
         F.zip_with("v", "g", lambda v, g: F.lit(BETA2) * v + F.lit(1 - BETA2) * g * g).alias("v"))
     ratio = F.zip_with("m", "v", lambda m, v: m / (F.sqrt(v) + F.lit(EPS)))
-    return step2.select("id", F.zip_with("w", ratio, lambda w, r: w - F.lit(scale) * r).alias("w"), "m", "v")
+    return step2.select("side", "id", F.zip_with("w", ratio, lambda w, r: w - F.lit(scale) * r).alias("w"), "m", "v")
 
 
-def dot_loss(r: DataFrame, users: DataFrame, items: DataFrame, l2: float, k: int) -> float:
+def dot_loss(rated: DataFrame, state: DataFrame, l2: float, k: int) -> float:
     """Mean squared error over rated pairs with both vectors plus l2 times all squared factors."""
-    joined = (r.join(users.select(F.col("id").alias("user_id"), F.col("w").alias("p")), "user_id")
-              .join(items.select(F.col("id").alias("item_id"), F.col("w").alias("q")), "item_id"))
     err = dot("p", "q", k) - F.col("rating")
-    mse = joined.agg(F.avg(err * err)).first()[0]
-    sq = lambda df: df.agg(F.sum(F.aggregate("w", F.lit(0.0), lambda a, x: a + x * x))).first()[0] or 0.0
-    return float(mse) + l2 * (sq(users) + sq(items))
+    mse = _with_vectors(rated, state).agg(F.avg(err * err)).first()[0] or 0.0
+    squares = state.agg(F.sum(F.aggregate("w", F.lit(0.0), lambda a, x: a + x * x))).first()[0] or 0.0
+    return float(mse) + l2 * squares
 
 
 def adam_dot(spark: SparkSession, r: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
              out_dir: str, steps: int = 1, lr: float = 0.001, l2: float = 1e-6, k: int = 50):
-    """Run `steps` full-batch Adam steps; returns (users, items, loss_start, loss_end).
+    """Run `steps` full-batch Adam steps; returns (state, loss_start, loss_end).
 
-    users/items are (id, w, m, v) tables read back from the last step's files.
+    The state is (side, id, w, m, v), read back from the last step's files.
     """
-    r = r.select("user_id", "item_id", "rating")
-    users = _factor_state(user_vectors, "user_id", k)
-    items = _factor_state(movie_vectors, "item_id", k)
-    ids_u = users.select(F.col("id").alias("user_id"))
-    ids_i = items.select(F.col("id").alias("item_id"))
-    # Every step and both loss evaluations read the same rated pairs; keep them.
-    rated = r.join(ids_u, "user_id", "left_semi").join(ids_i, "item_id", "left_semi").persist()
-    n = rated.count()
-    loss_start = dot_loss(rated, users, items, l2, k)
+    state = (_factor_state(user_vectors, "user_id", "user", k)
+             .unionByName(_factor_state(movie_vectors, "item_id", "item", k)))
+    ids = lambda side, name: state.where(F.col("side") == side).select(F.col("id").alias(name))
+    # Every step and both loss evaluations read the same rated pairs.
+    rated = checkpointed(r.select("user_id", "item_id", "rating").join(ids("user", "user_id"), "user_id", "left_semi")
+                         .join(ids("item", "item_id"), "item_id", "left_semi"))
+    n = max(rated.count(), 1)
+    loss_start = dot_loss(rated, state, l2, k)
     for t in range(1, steps + 1):
-        joined = (rated.join(users.select(F.col("id").alias("user_id"), F.col("w").alias("p")), "user_id")
-                  .join(items.select(F.col("id").alias("item_id"), F.col("w").alias("q")), "item_id")
-                  .withColumn("_err", dot("p", "q", k) - F.col("rating")))
-        gu = _grad_sums(joined, "user_id", "q", k)
-        gi = _grad_sums(joined, "item_id", "p", k)
-        new_u = _adam_update(users, gu, n, l2, lr, t, k)
-        new_i = _adam_update(items, gi, n, l2, lr, t, k)
-        pu, pi = os.path.join(out_dir, f"step={t}", "users"), os.path.join(out_dir, f"step={t}", "items")
-        new_u.write.mode("overwrite").parquet(pu)
-        new_i.write.mode("overwrite").parquet(pi)
-        users, items = spark.read.parquet(pu), spark.read.parquet(pi)
-    loss_end = dot_loss(rated, users, items, l2, k)
-    rated.unpersist()
-    return users, items, loss_start, loss_end
+        path = os.path.join(out_dir, f"step={t}")
+        grads = _grad_sums(_with_vectors(rated, state), k)
+        _adam_update(state, grads, n, l2, lr, t, k).write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
+    return state, loss_start, dot_loss(rated, state, l2, k)

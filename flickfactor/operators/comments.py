@@ -16,9 +16,13 @@ from flickfactor.functions.validation import parse_uid, uid_reject_reason
 COMMENT_COLUMNS = ["row_id", "video_id", "comment_text", "created_at", "user_id", "description", "tag"]
 
 
-def distinct_export_rows(raw: DataFrame) -> DataFrame:
-    """One row per row_id; rows sharing a row_id are exact copies."""
-    return raw.dropDuplicates(["row_id"])
+def distinct_export_rows(rows: DataFrame) -> DataFrame:
+    """One row per row_id; rows sharing a row_id are exact copies.
+
+    All columns are grouping keys, which a hash aggregate can hold; keeping the
+    first text per row_id would need a sort. Filter before, not after.
+    """
+    return rows.distinct()
 
 
 def with_parsed_uid(rows: DataFrame) -> DataFrame:
@@ -32,17 +36,17 @@ def with_parsed_uid(rows: DataFrame) -> DataFrame:
 
 def parsed_comments(raw: DataFrame) -> DataFrame:
     """Distinct rows with a readable commenter id, in the comment-table columns."""
-    return with_parsed_uid(distinct_export_rows(raw))
+    return distinct_export_rows(with_parsed_uid(raw))
 
 
 def quarantined_comments(raw: DataFrame) -> DataFrame:
-    rows = distinct_export_rows(raw).withColumn("reason", uid_reject_reason())
-    return rows.filter(F.col("reason").isNotNull()).select("row_id", "comment_user_uid", "reason")
+    rows = raw.select("row_id", "comment_user_uid", uid_reject_reason().alias("reason"))
+    return distinct_export_rows(rows.filter(F.col("reason").isNotNull()))
 
 
 def complete_comments(raw: DataFrame) -> DataFrame:
     """Distinct parsed rows with no missing field and no empty text."""
-    return complete_rows(parsed_comments(raw))
+    return distinct_export_rows(complete_rows(with_parsed_uid(raw)))
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -71,19 +75,21 @@ def active_user_comments(complete: DataFrame, min_events: int = 5) -> DataFrame:
 def first_comments(active_rows: DataFrame) -> DataFrame:
     """Per (user_id, video_id), the row with the smallest row_id.
 
-    Written as a min over a struct led by row_id: a hash aggregate with
-    map-side combine, so a video with a huge audience or a user with many
-    comments is pre-reduced before the shuffle.
+    The minimum is taken over ids alone, a hash aggregate that is reduced
+    before the shuffle; the texts of the chosen rows follow by a semi-join.
     """
-    others = [c for c in COMMENT_COLUMNS if c not in ("user_id", "video_id")]
-    first = (active_rows.groupBy("user_id", "video_id")
-             .agg(F.min(F.struct(*[F.col(c) for c in others])).alias("f")))
-    return first.select(*[F.col(f"f.{c}").alias(c) if c in others else F.col(c) for c in COMMENT_COLUMNS])
+    first = active_rows.groupBy("user_id", "video_id").agg(F.min("row_id").alias("row_id"))
+    return active_rows.join(first.select("row_id"), "row_id", "left_semi").select(*COMMENT_COLUMNS)
 
 
 def comment_positives(raw: DataFrame, min_events: int = 5) -> DataFrame:
     """Positive examples: label 1 and an unambiguous 'user:video' pair key."""
-    firsts = first_comments(active_user_comments(complete_comments(raw), min_events))
+    rows = complete_rows(with_parsed_uid(raw))
+    # Copies of a row don't count as activity; they are told apart by ids, without the texts.
+    ids = rows.select("row_id", "user_id", "video_id").distinct()
+    active = ids.join(active_commenters(ids, min_events), "user_id", "left_semi")
+    chosen = active.groupBy("user_id", "video_id").agg(F.min("row_id").alias("row_id")).select("row_id")
+    firsts = distinct_export_rows(rows.join(chosen, "row_id", "left_semi")).select(*COMMENT_COLUMNS)
     return (firsts.withColumn("label", F.lit(1))
             .withColumn("pair_key", F.concat_ws(":", F.col("user_id").cast("string"), F.col("video_id").cast("string"))))
 

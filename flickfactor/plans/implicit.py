@@ -91,9 +91,10 @@ def split_examples(spark: SparkSession, examples: DataFrame, out_dir: str) -> Da
     videos.write.mode("overwrite").parquet(os.path.join(out_dir, "video_codes"))
     users = spark.read.parquet(os.path.join(out_dir, "user_codes"))
     videos = spark.read.parquet(os.path.join(out_dir, "video_codes"))
-    coded = (examples.join(users, "user_id").join(videos, "video_id")
-             .select("user_id", "video_id", "user_code", "video_code", "label", "draw"))
-    split = sampling.holdout_split(coded, ["user_id", "video_id", "draw"], 0.1, SEED)
+    # Membership depends on the example's own columns, so the code joins run once, after the split.
+    split = (sampling.holdout_split(examples, ["user_id", "video_id", "draw"], 0.1, SEED)
+             .join(users, "user_id").join(videos, "video_id")
+             .select("user_id", "video_id", "user_code", "video_code", "label", "draw", "split"))
     path = os.path.join(out_dir, "examples_split")
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("user_id", "video_id", "user_code", "video_code", "label", "draw", "split")

@@ -8,6 +8,7 @@ draws seeded He-normal starting vectors.
 from __future__ import annotations
 
 import logging
+import math
 import os
 from dataclasses import dataclass
 
@@ -27,12 +28,10 @@ L2 = 1e-6
 
 def _adam_dot(spark: SparkSession, data_dir: str, steps: int):
     r = load_current_ratings(spark, data_dir)
-    users, items, start, end = adam.adam_dot(
+    state, start, end = adam.adam_dot(
         spark, r, read_table(spark, data_dir, "user_vectors"), read_table(spark, data_dir, "movie_vectors"),
         run_folder(spark, "adam_dot"), steps=steps, lr=0.001, l2=L2, k=FACTORS)
-    out = (users.select(F.lit("user").alias("side"), "id", F.col("w").alias("factors"))
-           .unionByName(items.select(F.lit("item").alias("side"), "id", F.col("w").alias("factors"))))
-    return out, start, end
+    return state.select("side", "id", F.col("w").alias("factors")), start, end
 
 
 def adam_step_dot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +67,7 @@ NEURAL_LR = 0.005
 BIASED_LR = 0.005
 BIASED_EPOCHS = 5
 ALS_RANK, ALS_REG, ALS_ITERS = 50, 0.1, 10
+RATINGS_PER_ALS_BLOCK = 1_000_000
 
 
 @dataclass
@@ -107,9 +107,10 @@ def prepare_explicit(spark: SparkSession, data_dir: str, out_dir: str) -> Explic
     items.write.mode("overwrite").parquet(os.path.join(out_dir, "item_codes"))
     users = spark.read.parquet(os.path.join(out_dir, "user_codes"))
     items = spark.read.parquet(os.path.join(out_dir, "item_codes"))
-    coded = (r.join(users, "user_id").join(items, "item_id")
-             .select("user_id", "item_id", "user_code", "item_code", "rating", F.col("rating").alias("y")))
-    split = sampling.holdout_split(coded, ["user_id", "item_id"], 0.1, SEED)
+    # Membership depends on the ids alone, so the split comes first and the code joins run once.
+    split = (sampling.holdout_split(r, ["user_id", "item_id"], 0.1, SEED)
+             .join(users, "user_id").join(items, "item_id")
+             .select("user_id", "item_id", "user_code", "item_code", "rating", F.col("rating").alias("y"), "split"))
     split_path = os.path.join(out_dir, "split")
     split.write.mode("overwrite").partitionBy("split").parquet(split_path)
     split = spark.read.parquet(split_path)
@@ -127,9 +128,13 @@ def rating_examples_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_als(train: DataFrame, rank: int = ALS_RANK, reg: float = ALS_REG, iters: int = ALS_ITERS):
-    """MLlib ALS on dense codes (ALS needs 32-bit ids, hence the codes)."""
-    als = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_code", itemCol="item_code",
-              ratingCol="rating", seed=SEED, coldStartStrategy="nan", checkpointInterval=5)
+    """MLlib ALS on dense codes (ALS needs 32-bit ids, hence the codes).
+
+    The number of blocks per side grows with the ratings, so a block fits a task.
+    """
+    blocks = max(10, math.ceil(train.count() / RATINGS_PER_ALS_BLOCK))
+    als = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_code", itemCol="item_code", ratingCol="rating",
+              numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED, coldStartStrategy="nan", checkpointInterval=5)
     return als.fit(train.select(F.col("user_code").cast("int").alias("user_code"),
                                 F.col("item_code").cast("int").alias("item_code"), "rating"))
 
