@@ -59,6 +59,11 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(present)
 
 
+def complete_ids(raw: DataFrame) -> DataFrame:
+    """Ids of the distinct complete rows, told apart without moving their texts."""
+    return complete_rows(with_parsed_uid(raw)).select("row_id", "user_id", "video_id").distinct()
+
+
 def commenter_counts(complete: DataFrame) -> DataFrame:
     return complete.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
 
@@ -84,11 +89,10 @@ def first_comments(active_rows: DataFrame) -> DataFrame:
 
 def comment_positives(raw: DataFrame, min_events: int = 5) -> DataFrame:
     """Positive examples: label 1 and an unambiguous 'user:video' pair key."""
-    rows = complete_rows(with_parsed_uid(raw))
-    # Copies of a row don't count as activity; they are told apart by ids, without the texts.
-    ids = rows.select("row_id", "user_id", "video_id").distinct()
+    ids = complete_ids(raw)
     active = ids.join(active_commenters(ids, min_events), "user_id", "left_semi")
     chosen = active.groupBy("user_id", "video_id").agg(F.min("row_id").alias("row_id")).select("row_id")
+    rows = complete_rows(with_parsed_uid(raw))
     firsts = distinct_export_rows(rows.join(chosen, "row_id", "left_semi")).select(*COMMENT_COLUMNS)
     return (firsts.withColumn("label", F.lit(1))
             .withColumn("pair_key", F.concat_ws(":", F.col("user_id").cast("string"), F.col("video_id").cast("string"))))

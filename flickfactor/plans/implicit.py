@@ -31,11 +31,11 @@ def comments_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.commenter_counts(cm.complete_comments(_raw(spark, data_dir)))
+    return cm.commenter_counts(cm.complete_ids(_raw(spark, data_dir)))
 
 
 def active_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.active_commenters(cm.complete_comments(_raw(spark, data_dir)), MIN_EVENTS)
+    return cm.active_commenters(cm.complete_ids(_raw(spark, data_dir)), MIN_EVENTS)
 
 
 def active_user_comments(spark: SparkSession, data_dir: str) -> DataFrame:
