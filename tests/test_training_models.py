@@ -110,3 +110,60 @@ def test_implicit_loss_history_has_five_epochs(spark, sf0001):
     rows = tr.implicit_loss_history(spark, sf0001).orderBy("epoch").collect()
     assert [r.epoch for r in rows] == [1, 2, 3, 4, 5]
     assert all(r.loss is not None and r.val_loss is not None for r in rows)
+
+
+def _made_up_ratings(spark):
+    """Invented ratings in which one user gives a third of all."""
+    rng = np.random.default_rng(3)
+    pairs = {(0, i) for i in range(300)} | {(int(u), int(i)) for u, i in rng.integers(0, 300, (600, 2))}
+    rows = [(u, i, float(1 + (u + i) % 5)) for u, i in sorted(pairs)]
+    return spark.createDataFrame(rows, "user_code long, item_code long, y double")
+
+
+def test_a_very_active_user_is_dealt_out_and_the_fit_ignores_partitioning(spark):
+    rows = _made_up_ratings(spark)
+    cfg = dsgd.TrainConfig(model="neural", lo=1, hi=5, epochs=1, strata=2, rows_per_stratum=50)
+    fits = [dsgd.train(spark, rows.repartition(n), 300, 300, cfg, run_folder(spark, "test-crowded")) for n in (1, 7)]
+    for side in ("users", "items"):
+        a, b = ({r.code: r.w for r in getattr(f, side).collect()} for f in fits)
+        assert sorted(a) == sorted(b) == list(range(300))
+        assert all(np.allclose(a[c], b[c]) for c in a)
+    assert fits[0].history[0]["loss"] == pytest.approx(fits[1].history[0]["loss"])
+
+
+def test_blocks_follow_from_the_rows():
+    assert dsgd.strata_count(0, 250_000) == 2
+    assert dsgd.strata_count(540_000, 250_000) == 8
+    for n in (10**9, 10**12):
+        assert n / dsgd.strata_count(n, 250_000) ** 2 <= 250_000
+
+
+@pytest.mark.parametrize("job", [tr.train_dot, tr.train_biased, tr.explicit_rating_training])
+def test_registered_training_jobs_predict_the_holdout(spark, sf0001, job):
+    rows = job(spark, sf0001).collect()
+    split = tr.rating_examples_split(spark, sf0001)
+    assert {(r.user_id, r.item_id) for r in rows} == \
+        {(r.user_id, r.item_id) for r in split.where("split = 'test'").collect()}
+    known = [r.prediction for r in rows if not math.isnan(r.prediction)]
+    assert len(known) >= 0.5 * len(rows)
+    if job is not tr.train_dot:
+        assert all(0.5 <= p <= 5 for p in known)
+
+
+def test_model_comparison_covers_one_holdout(spark, sf0001):
+    rows = {r.model: r for r in tr.compare_model_variants(spark, sf0001).collect()}
+    assert set(rows) == {"mean", "dot", "biased", "neural"}
+    assert rows["mean"].n == rows["biased"].n == rows["neural"].n >= rows["dot"].n
+    assert all(r.mae <= r.rmse for r in rows.values())
+
+
+def test_implicit_recommendations_are_new_and_ordered(spark, sf0001):
+    from flickfactor.plans.implicit import comment_positives
+    recs = tr.recommend_videos_implicit(spark, sf0001)
+    assert recs.join(comment_positives(spark, sf0001), ["user_id", "video_id"]).count() == 0
+    by_user = {}
+    for r in recs.orderBy("user_id", "rank").collect():
+        by_user.setdefault(r.user_id, []).append(r)
+    for rows in by_user.values():
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
