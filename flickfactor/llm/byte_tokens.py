@@ -7,6 +7,8 @@ characters, where the tokenizer's own split pattern always starts a new token.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,6 +21,9 @@ WHITE_SPACE = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, 0x180
 _WHITE = np.zeros(0x110000, bool)
 _WHITE[WHITE_SPACE] = True
 _JOINED = 200
+# The tokenizer's results take far more memory than its input, so both the calls at a time and the blocks are small.
+_CALLS = 64
+_BLOCK_BYTES = 1 << 20
 
 
 def _text(points: np.ndarray) -> str:
@@ -29,6 +34,8 @@ class ByteTokenizer:
     """Encodes Arrow string columns; build it from the tokenizer's JSON text."""
 
     def __init__(self, json_text: str) -> None:
+        # A task has one core; more threads would only take memory. The library reads this setting at each call.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(json_text)
@@ -48,9 +55,9 @@ class ByteTokenizer:
         stops = np.cumsum(sizes[joined])
         cuts = np.concatenate([[0], stops[_JOINED - 1:-1:_JOINED], stops[-1:]]).astype(int)
         calls = [_text(text[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-        encoded = self.tokenizer.encode_batch_fast(calls + [_text(points[starts[k]:ends[k]]) for k in alone],
-                                                   add_special_tokens=False)
-        parts = [np.array(e.ids, np.int32) for e in encoded]
+        texts = calls + [_text(points[starts[k]:ends[k]]) for k in alone]
+        parts = [np.array(e.ids, np.int32) for k in range(0, len(texts), _CALLS)
+                 for e in self.tokenizer.encode_batch_fast(texts[k:k + _CALLS], add_special_tokens=False)]
         ids = np.concatenate([*parts, np.zeros(0, np.int32)])
         counts = np.zeros(len(starts), np.int64)
         if len(joined):
@@ -65,7 +72,7 @@ class ByteTokenizer:
 
     def encode(self, column: pa.Array):
         """Yield (first row, row after the last, ids, id offsets per row) for blocks of rows."""
-        for row, stop, data, offsets in string_blocks(column):
+        for row, stop, data, offsets in string_blocks(column, _BLOCK_BYTES):
             points, at = code_points(data, offsets)
             white = _WHITE[points]
             cut = np.zeros(len(points) + 1, bool)

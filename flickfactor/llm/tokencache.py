@@ -8,7 +8,7 @@ import numpy as np
 
 from flickfactor.llm.textblocks import ranges
 
-MAX_ENTRIES = 2_000_000
+MAX_ENTRIES = 1_000_000
 
 
 class TokenCache:
