@@ -6,13 +6,18 @@ them. The links of a document with one source are chained in order, with a cost
 for gaps, by a Fenwick tree over source positions. Each chain is then aligned
 word by word, which finds where the passage really begins and ends and how
 many words differ.
+
+A passage made of parts that are common on their own may have all its k-mers
+linked elsewhere. So wherever common k-mers are dense and no passage was found,
+whole spans of the least length are joined with the first document that holds
+the same span.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +61,67 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _dense_areas(linked: DataFrame, min_words: int) -> DataFrame:
+    """(id, areas array<struct<low, high>>): words between which whole spans of common k-mers can start.
+
+    Two equal spans choose the same k-mers in every window inside them, so a
+    repeated span has common k-mers with no gap above a window.
+    """
+    by_place = Window.partitionBy("id").orderBy("word")
+    new = F.coalesce((F.col("word") - F.lag("word").over(by_place) > WINDOW).cast("int"), F.lit(1))
+    runs = (linked.select("id", "word").withColumn("new", new).withColumn("run", F.sum("new").over(by_place))
+            .groupBy("id", "run").agg(F.min("word").alias("first"), F.max("word").alias("last"))
+            .where(F.col("last") - F.col("first") >= min_words - 2 * (WINDOW - 1) - SEED_WORDS))
+    return runs.groupBy("id").agg(F.collect_list(F.struct(
+        (F.col("first") - WINDOW + 1).alias("low"), (F.col("last") + SEED_WORDS + WINDOW - 1 - min_words).alias("high"))).alias("areas"))
+
+
+def _spans(texts: DataFrame, min_words: int) -> DataFrame:
+    """(hash, id, word, byte, last_byte, end): every span of `min_words` words that starts in an area of its text.
+
+    `last_byte` is where the span's last k-mer starts.
+    """
+    names = ("word", "byte", "last_byte", "end")
+
+    def run(batches):
+        for batch in batches:
+            areas = batch.column(2).to_pylist()
+            for row, _, data, offsets in string_blocks(batch.column(1)):
+                data = lower_ascii(data)
+                starts, ends, first = word_spans(data, offsets)
+                hashes = span_hashes(data, starts, ends)
+                for k in range(len(offsets) - 1):
+                    n = first[k + 1] - first[k] - min_words + 1
+                    if n <= 0:
+                        continue
+                    word = np.unique(np.concatenate([np.arange(max(a["low"], 0), min(a["high"] + 1, n)) for a in areas[row + k]]))
+                    own = hashes[first[k]:first[k + 1]]
+                    spans = span_hashes(own, word, word + min_words)
+                    at = first[k] + word
+                    places = (word, starts[at] - offsets[k], starts[at + min_words - SEED_WORDS] - offsets[k], ends[at + min_words - 1] - offsets[k])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(spans.view(np.int64)), batch.column(0).take(pa.array(np.full(len(word), row + k))),
+                         *[pa.array(v, pa.int32()) for v in places]], ["hash", "id", *names])
+
+    schema = T.StructType([T.StructField("hash", T.LongType()), texts.schema["id"], *[T.StructField(c, T.IntegerType()) for c in names]])
+    return texts.select("id", "text", "areas").mapInArrow(run, schema)
+
+
+def _span_chains(rows: DataFrame, linked: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Chains of the spans that no found passage covers with the first document that holds the same span."""
+    areas = checkpointed(_dense_areas(linked, min_words))
+    spans = checkpointed(_spans(likely_rows(rows, areas).join(areas, "id"), min_words))
+    covered = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+    inside = F.exists("passages", lambda p: (p["start"] <= F.col("byte")) & (p["end"] >= F.col("end")))
+    first = spans.groupBy("hash").agg(F.min(F.struct("id", "word", "byte", "last_byte")).alias("first"), F.max("id").alias("last")).where("first.id != last")
+    rest = (spans.join(first.drop("last"), "hash").where("first.id < id")
+            .join(covered, "id", "left").where(~F.coalesce(inside, F.lit(False))))
+    places = lambda at: F.collect_set(F.struct(F.col(at).alias("own"), F.col(f"first.{at}").alias("other")))
+    chains = (rest.groupBy("id", F.col("first.id").alias("source"), (F.col("word") - F.col("first.word")).alias("diagonal"))
+              .agg(F.array_sort(F.array_union(places("byte"), places("last_byte"))).alias("at")))
+    return chains.select("id", "source", F.col("at.own").alias("bytes"), F.col("at.other").alias("source_bytes"))
+
+
 def chain_matches(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Collinear chains of k-mer matches at words x of a document and y of its source.
 
@@ -229,6 +295,22 @@ def _aligned(pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
+def _passages(rows: DataFrame, chains: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Align each chain on the parts of both texts around it."""
+    chains = checkpointed(chains)
+    slices = chains.select(F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.element_at(at, 1) - CONTEXT_BYTES).alias("low"),
+                 (F.element_at(at, -1) + CONTEXT_BYTES).alias("high"))
+        for side, owner, at in ((0, "id", "bytes"), (1, "source", "source_bytes"))])).alias("s"), "*")
+    owners = slices.select(F.col("s.owner").alias("id")).distinct()
+    cut = (slices.join(likely_rows(rows, owners).select(F.col("id").alias("owner_id"), F.col("text").cast("binary").alias("data")), F.col("s.owner") == F.col("owner_id"))
+           .select("id", "source", "bytes", "source_bytes", F.struct("s.side", "s.low", F.expr("substring(data, s.low + 1, s.high - s.low)").alias("part")).alias("slice")))
+    pairs = (cut.groupBy("id", "source", "bytes", "source_bytes").agg(F.array_sort(F.collect_list("slice")).alias("two"))
+             .select("id", "source", *[F.col("two")[k]["low"].alias(f"low{k}") for k in (0, 1)], "bytes", "source_bytes",
+                     *[F.col("two")[k]["part"].alias(f"part{k}") for k in (0, 1)]))
+    return _aligned(pairs, min_words, similarity)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of at least `min_words` words that an earlier document (smaller id) holds too.
@@ -249,18 +331,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     to = lambda found, c: found.select("id", "word", "byte", F.col(f"{c}.id").alias("source"), F.col(f"{c}.word").alias("source_word"),
                                        F.col(f"{c}.byte").alias("source_byte")).where("source < id")
     links = to(linked, "first").union(to(linked.join(other, "hash").where("other.id != first.id"), "other"))
-    chains = checkpointed(_chains(links, min_words))
-    slices = chains.select(F.explode(F.array(*[
-        F.struct(F.lit(side).alias("side"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.element_at(at, 1) - CONTEXT_BYTES).alias("low"),
-                 (F.element_at(at, -1) + CONTEXT_BYTES).alias("high"))
-        for side, owner, at in ((0, "id", "bytes"), (1, "source", "source_bytes"))])).alias("s"), "*")
-    owners = slices.select(F.col("s.owner").alias("id")).distinct()
-    cut = (slices.join(likely_rows(rows, owners).select(F.col("id").alias("owner_id"), F.col("text").cast("binary").alias("data")), F.col("s.owner") == F.col("owner_id"))
-           .select("id", "source", "bytes", "source_bytes", F.struct("s.side", "s.low", F.expr("substring(data, s.low + 1, s.high - s.low)").alias("part")).alias("slice")))
-    pairs = (cut.groupBy("id", "source", "bytes", "source_bytes").agg(F.array_sort(F.collect_list("slice")).alias("two"))
-             .select("id", "source", *[F.col("two")[k]["low"].alias(f"low{k}") for k in (0, 1)], "bytes", "source_bytes",
-                     *[F.col("two")[k]["part"].alias(f"part{k}") for k in (0, 1)]))
-    found = _aligned(pairs, min_words, similarity).distinct()
+    found = checkpointed(_passages(rows, _chains(links, min_words), min_words, similarity))
+    rest = _passages(rows, _span_chains(rows, linked, found, min_words), min_words, similarity)
+    found = found.union(rest).distinct()
     return found.select(F.col("id").alias(id_column), F.col("source").alias(f"source_{id_column}"), *found.columns[2:])
 
 
