@@ -202,11 +202,15 @@ def _chains(links: DataFrame, min_words: int) -> DataFrame:
                 # Several places of a repetitive text may match one place of the source; only alignment tells how far.
                 places, first = np.unique(y[at], return_index=True)
                 repetitive = len(places) < len(at)
-                at = at[np.sort(first)]
-                for chain in chain_matches(x[at], y[at]):
-                    chain = at[chain]
-                    if repetitive or x[chain[-1]] - x[chain[0]] >= least:
-                        found.append(chain)
+                once = at[np.sort(first)]
+                chains = [once[chain] for chain in chain_matches(x[once], y[once])]
+                found += [c for c in chains if repetitive or x[c[-1]] - x[c[0]] >= least]
+                # What the document says again has its matches outside the long chains.
+                if repetitive:
+                    long = [c for c in chains if x[c[-1]] - x[c[0]] >= least]
+                    again = at[~np.isin(at, np.concatenate([*long, np.zeros(0, np.int64)]))]
+                    chains = [again[chain] for chain in chain_matches(x[again], y[again])] if len(again) else []
+                    found += [c for c in chains if x[c[-1]] - x[c[0]] >= least]
             heads = pa.array([c[0] for c in found], pa.int64())
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(c) for c in found])]), pa.int32())
             flat_found = np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
