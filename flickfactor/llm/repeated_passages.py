@@ -28,14 +28,22 @@ from flickfactor.plans.workspace import checkpointed
 
 SEED_WORDS, WINDOW = 8, 14
 GAP_COST = 0.5
-CONTEXT_BYTES = 600
+# Text to align around a k-mer: so many bytes, or more where so many words take more.
+CONTEXT_BYTES, CONTEXT_WORDS = 600, 40
 # Small edits to try after a difference: words to skip in the document and in the source.
 _EDITS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2), (3, 3), (3, 0), (0, 3), (4, 4), (5, 5)]
 _AGREE = 4
 
 
+def _reach(starts: np.ndarray, ends: np.ndarray, at: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Bytes to align on both sides of the starts of words `at`, whose texts have the words from `first` to before `stop`."""
+    before = starts[at] - starts[np.maximum(at - CONTEXT_WORDS, first)]
+    after = ends[np.minimum(at + CONTEXT_WORDS, stop - 1)] - starts[at]
+    return np.maximum(np.maximum(before, after), CONTEXT_BYTES)
+
+
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    """(hash, id, word, byte): the chosen k-mers of each text that is long enough to hold a passage."""
+    """(hash, id, word, byte, reach): the chosen k-mers of each text that is long enough to hold a passage."""
     def run(batches):
         for batch in batches:
             for row, _, data, offsets in string_blocks(batch.column(1)):
@@ -51,13 +59,15 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
                 ends_run = ~(np.append(False, equal) & np.append(equal, False)) if len(chosen) else np.zeros(0, bool)
                 chosen, owner = chosen[ends_run], owner[ends_run]
                 word = chosen - at[owner]
+                place = first[owner] + word
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[chosen].view(np.int64)), batch.column(0).take(pa.array(row + owner)),
-                     pa.array(word, pa.int32()), pa.array(starts[first[owner] + word] - offsets[owner], pa.int32())],
-                    ["hash", "id", "word", "byte"])
+                     pa.array(word, pa.int32()), pa.array(starts[place] - offsets[owner], pa.int32()),
+                     pa.array(_reach(starts, ends, place, first[owner], first[owner + 1]), pa.int32())],
+                    ["hash", "id", "word", "byte", "reach"])
 
     schema = T.StructType([T.StructField("hash", T.LongType()), docs.schema["id"],
-                           T.StructField("word", T.IntegerType()), T.StructField("byte", T.IntegerType())])
+                           *[T.StructField(c, T.IntegerType()) for c in ("word", "byte", "reach")]])
     return docs.mapInArrow(run, schema)
 
 
@@ -77,15 +87,16 @@ def _dense_areas(linked: DataFrame, min_words: int) -> DataFrame:
 
 
 def _spans(texts: DataFrame, min_words: int) -> DataFrame:
-    """(hash, id, word, byte, last_byte, end): every span of `min_words` words that starts in an area of its text.
+    """(hash, id, word, byte, last_byte, reach): every span of `min_words` words that starts in an area of its text.
 
+    Spans inside one of the text's `passages` (array<struct<start, end>> or null) are left out.
     `last_byte` is where the span's last k-mer starts.
     """
-    names = ("word", "byte", "last_byte", "end")
+    names = ("word", "byte", "last_byte", "reach")
 
     def run(batches):
         for batch in batches:
-            areas = batch.column(2).to_pylist()
+            areas, passages = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             for row, _, data, offsets in string_blocks(batch.column(1)):
                 data = lower_ascii(data)
                 starts, ends, first = word_spans(data, offsets)
@@ -95,31 +106,40 @@ def _spans(texts: DataFrame, min_words: int) -> DataFrame:
                     if n <= 0:
                         continue
                     word = np.unique(np.concatenate([np.arange(max(a["low"], 0), min(a["high"] + 1, n)) for a in areas[row + k]]))
+                    begin, end = starts[first[k] + word] - offsets[k], ends[first[k] + word + min_words - 1] - offsets[k]
+                    for found in passages[row + k] or ():
+                        outside = (begin < found["start"]) | (end > found["end"])
+                        word, begin, end = word[outside], begin[outside], end[outside]
                     own = hashes[first[k]:first[k + 1]]
                     spans = span_hashes(own, word, word + min_words)
                     at = first[k] + word
-                    places = (word, starts[at] - offsets[k], starts[at + min_words - SEED_WORDS] - offsets[k], ends[at + min_words - 1] - offsets[k])
+                    places = (word, begin, starts[at + min_words - SEED_WORDS] - offsets[k],
+                              np.maximum(*[_reach(starts, ends, p, first[k], first[k + 1]) for p in (at, at + min_words - SEED_WORDS)]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(spans.view(np.int64)), batch.column(0).take(pa.array(np.full(len(word), row + k))),
                          *[pa.array(v, pa.int32()) for v in places]], ["hash", "id", *names])
 
     schema = T.StructType([T.StructField("hash", T.LongType()), texts.schema["id"], *[T.StructField(c, T.IntegerType()) for c in names]])
-    return texts.select("id", "text", "areas").mapInArrow(run, schema)
+    return texts.select("id", "text", "areas", "passages").mapInArrow(run, schema)
 
 
 def _span_chains(rows: DataFrame, linked: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """Chains of the spans that no found passage covers with the first document that holds the same span."""
-    areas = checkpointed(_dense_areas(linked, min_words))
-    spans = checkpointed(_spans(likely_rows(rows, areas).join(areas, "id"), min_words))
-    covered = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
-    inside = F.exists("passages", lambda p: (p["start"] <= F.col("byte")) & (p["end"] >= F.col("end")))
-    first = spans.groupBy("hash").agg(F.min(F.struct("id", "word", "byte", "last_byte")).alias("first"), F.max("id").alias("last")).where("first.id != last")
-    rest = (spans.join(first.drop("last"), "hash").where("first.id < id")
-            .join(covered, "id", "left").where(~F.coalesce(inside, F.lit(False))))
+    passages = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+    # A document that is the first to hold one of the k-mers of a span is the first to hold the span.
+    later = checkpointed(_dense_areas(linked.where("first.id < id"), min_words).join(passages, "id", "left"))
+    open_spans = checkpointed(_spans(likely_rows(rows, later).join(later, "id"), min_words))
+    areas = checkpointed(_dense_areas(linked, min_words).withColumn("passages", F.lit(None).cast(later.schema["passages"].dataType)))
+    place = F.struct("id", "word", "byte", "last_byte", "reach").alias("place")
+    holders = likely_rows(_spans(likely_rows(rows, areas).join(areas, "id"), min_words).select(F.col("hash").alias("id"), place),
+                          open_spans.select(F.col("hash").alias("id")))
+    first = holders.groupBy(F.col("id").alias("hash")).agg(F.min("place").alias("first"))
+    rest = open_spans.join(first, "hash").where("first.id < id")
     places = lambda at: F.collect_set(F.struct(F.col(at).alias("own"), F.col(f"first.{at}").alias("other")))
     chains = (rest.groupBy("id", F.col("first.id").alias("source"), (F.col("word") - F.col("first.word")).alias("diagonal"))
-              .agg(F.array_sort(F.array_union(places("byte"), places("last_byte"))).alias("at")))
-    return chains.select("id", "source", F.col("at.own").alias("bytes"), F.col("at.other").alias("source_bytes"))
+              .agg(F.array_sort(F.array_union(places("byte"), places("last_byte"))).alias("at"),
+                   F.max("reach").alias("reach"), F.max("first.reach").alias("source_reach")))
+    return chains.select("id", "source", F.col("at.own").alias("bytes"), F.col("at.other").alias("source_bytes"), "reach", "source_reach")
 
 
 def chain_matches(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -176,11 +196,11 @@ def chain_matches(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 def _chains(links: DataFrame, min_words: int) -> DataFrame:
     """Chains of each document with each source that could span a whole passage."""
-    grouped = links.groupBy("id").agg(F.collect_list(F.struct("source", "word", "byte", "source_word", "source_byte")).alias("links"))
+    grouped = links.groupBy("id").agg(F.collect_list(F.struct("source", "word", "byte", "reach", "source_word", "source_byte", "source_reach")).alias("links"))
     kind = links.schema["id"].dataType
     whole = T.ArrayType(T.IntegerType())
     schema = T.StructType([T.StructField("id", kind), T.StructField("source", kind), T.StructField("bytes", whole),
-                           T.StructField("source_bytes", whole)])
+                           T.StructField("source_bytes", whole), T.StructField("reach", T.IntegerType()), T.StructField("source_reach", T.IntegerType())])
 
     def run(batches):
         for batch in batches:
@@ -189,6 +209,7 @@ def _chains(links: DataFrame, min_words: int) -> DataFrame:
             source = flat.field("source")
             codes = np.asarray(source.dictionary_encode().indices)
             x, byte, y, source_byte = (np.asarray(flat.field(c)).astype(np.int64) for c in ("word", "byte", "source_word", "source_byte"))
+            reaches = [np.asarray(flat.field(c)) for c in ("reach", "source_reach")]
             row = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((y, x, codes, row))
             groups = np.flatnonzero(np.append(True, (np.diff(codes[order]) != 0) | (np.diff(row[order]) != 0)))
@@ -215,8 +236,9 @@ def _chains(links: DataFrame, min_words: int) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(c) for c in found])]), pa.int32())
             flat_found = np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
             lists = [pa.ListArray.from_arrays(offsets, pa.array(v[flat_found], pa.int32())) for v in (byte, source_byte)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[np.asarray(heads)])), source.take(heads), *lists],
-                                             ["id", "source", "bytes", "source_bytes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[np.asarray(heads)])), source.take(heads), *lists,
+                                              *[pa.array([max(r[c[0]], r[c[-1]]) for c in found], pa.int32()) for r in reaches]],
+                                             schema.names)
 
     return grouped.mapInArrow(run, schema)
 
@@ -303,9 +325,9 @@ def _passages(rows: DataFrame, chains: DataFrame, min_words: int, similarity: fl
     """Align each chain on the parts of both texts around it."""
     chains = checkpointed(chains)
     slices = chains.select(F.explode(F.array(*[
-        F.struct(F.lit(side).alias("side"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.element_at(at, 1) - CONTEXT_BYTES).alias("low"),
-                 (F.element_at(at, -1) + CONTEXT_BYTES).alias("high"))
-        for side, owner, at in ((0, "id", "bytes"), (1, "source", "source_bytes"))])).alias("s"), "*")
+        F.struct(F.lit(side).alias("side"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.element_at(at, 1) - F.col(reach)).alias("low"),
+                 (F.element_at(at, -1) + F.col(reach)).alias("high"))
+        for side, owner, at, reach in ((0, "id", "bytes", "reach"), (1, "source", "source_bytes", "source_reach"))])).alias("s"), "*")
     owners = slices.select(F.col("s.owner").alias("id")).distinct()
     cut = (slices.join(likely_rows(rows, owners).select(F.col("id").alias("owner_id"), F.col("text").cast("binary").alias("data")), F.col("s.owner") == F.col("owner_id"))
            .select("id", "source", "bytes", "source_bytes", F.struct("s.side", "s.low", F.expr("substring(data, s.low + 1, s.high - s.low)").alias("part")).alias("slice")))
@@ -327,13 +349,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where("id is not null and text is not null")
     seeds = checkpointed(_seeds(rows, min_words))
-    where = F.struct("id", "word", "byte")
+    where = F.struct("id", "word", "byte", "reach")
     shared = seeds.groupBy("hash").agg(F.min(where).alias("first"), F.max("id").alias("last")).where("first.id != last").drop("last")
     linked = checkpointed(seeds.join(shared, "hash"))
     # A second source in another, fixed random order: one document may hold only a part of a passage.
-    other = linked.groupBy("hash").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id", "word", "byte")).alias("other"))
-    to = lambda found, c: found.select("id", "word", "byte", F.col(f"{c}.id").alias("source"), F.col(f"{c}.word").alias("source_word"),
-                                       F.col(f"{c}.byte").alias("source_byte")).where("source < id")
+    other = linked.groupBy("hash").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id", "word", "byte", "reach")).alias("other"))
+    to = lambda found, c: found.select("id", "word", "byte", "reach", F.col(f"{c}.id").alias("source"), F.col(f"{c}.word").alias("source_word"),
+                                       F.col(f"{c}.byte").alias("source_byte"), F.col(f"{c}.reach").alias("source_reach")).where("source < id")
     links = to(linked, "first").union(to(linked.join(other, "hash").where("other.id != first.id"), "other"))
     found = checkpointed(_passages(rows, _chains(links, min_words), min_words, similarity))
     rest = _passages(rows, _span_chains(rows, linked, found, min_words), min_words, similarity)
