@@ -32,12 +32,18 @@ class SecretRule:
     value_group: int = 0
 
 
+# The body of a private key: up to its END line, or without one as far as lines of base64 go. Line ends may be
+# escaped and lines quoted, as in source code. Possessive repeats keep Java from recursing once for each line.
+_KEY_BODY = (r"""(?:(?:\s*[A-Za-z-]++: [^\r\n]*+){0,8}+[\sA-Za-z0-9+/=\\"',;>|#*.]*+-----END [A-Z ]*PRIVATE KEY-----"""
+             r"""|(?:\s*[A-Za-z-]++: [^\r\n]*+){0,8}+(?:(?:\\[nr]|[\s"',;>|#*])*+[A-Za-z0-9+/=]{40,}+)++"""
+             r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/]++={0,2}+(?![^\s"'\\]|[ \t]+\S))?+)?+""")
+
 # Patterns use syntax that Java and Python read alike; (?i) covers the letters A-Z only.
 RULES = (
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]+", 24),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     SecretRule("repository_token", r"gh[opsu]_[A-Za-z0-9]+", 40),
 )
 MAX_STRINGS = 64
