@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.llm.article_text import extract_articles
+from flickfactor.llm.line_frequency import rate_documents
 from flickfactor.llm.near_duplicates import near_duplicates
 from flickfactor.llm.packing import pack_pieces, tokenized_pieces
 from flickfactor.llm.quality_ranking import THRESHOLD, score_quality, train_quality_model
@@ -84,3 +85,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(docs, table(spark, data_dir, "labels").where(~held_out()))
     return (score_quality(docs, model)
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the quality rules within and across documents."""
+    return rate_documents(table(spark, data_dir, "documents"))

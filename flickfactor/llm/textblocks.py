@@ -130,3 +130,24 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, `count` values each, one after the other."""
     before = np.cumsum(counts) - counts
     return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
+
+
+def string_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts data[start:end] of UTF-8 bytes, which together stay below 2 GB."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    letters = np.ascontiguousarray(data[ranges(starts, lengths)])
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def number_equal(values: np.ndarray | pa.Array) -> tuple[np.ndarray, int]:
+    """Numbers from 0 that are equal for equal values only, and how many there are."""
+    encoded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()
+    return np.asarray(encoded.indices), len(encoded.dictionary)
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row."""
+    total = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=total[1:])
+    return np.diff(total[offsets])
