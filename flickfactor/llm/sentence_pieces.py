@@ -24,6 +24,7 @@ from flickfactor.llm.textblocks import BASE, code_points, mix64, ranges, span_ha
 from flickfactor.llm.tokencache import TokenCache
 
 SPACE = 0x2581
+BLOCK_PIECES = 1 << 19
 BLOCK_BYTES = 2 << 20
 LONG_PART = 256
 
@@ -272,12 +273,15 @@ def decode_texts(encoded: DataFrame, model_path: str, id_column: str = "doc_id",
     def run(batches):
         model, _ = _model(shared.value)
         for batch in batches:
-            pieces = batch.column(1)
-            sizes = np.array(pieces.value_lengths().fill_null(0), np.int64)
-            ids = np.asarray(pieces.flatten().cast(pa.int64()))
-            texts = model.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pieces, texts],
-                                             ["id", "n_pieces", "piece_ids", "text"])
+            total = np.concatenate([[0], np.cumsum(np.array(batch.column(1).value_lengths().fill_null(0), np.int64))])
+            start = 0
+            while start < batch.num_rows:
+                stop = max(start + 1, int(np.searchsorted(total, total[start] + BLOCK_PIECES, "right")) - 1)
+                names, pieces = batch.slice(start, stop - start).columns
+                texts = model.decode(np.asarray(pieces.flatten()), total[start:stop + 1] - total[start])
+                yield pa.RecordBatch.from_arrays([names, pa.array(np.diff(total[start:stop + 1])), pieces, texts],
+                                                 ["id", "n_pieces", "piece_ids", "text"])
+                start = stop
 
     rows = encoded.select(encoded[id_column].alias("id"), encoded[pieces_column].alias("piece_ids"))
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("n_pieces", T.LongType()),
