@@ -185,23 +185,25 @@ def _block_runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[
 
 
 def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_column: str = "text") -> DataFrame:
-    """All rows and columns of `docs`, with the runs of each text and the text without its repeats.
+    """All rows of `docs`, with the runs of each text and, in place of the text, one without its repeats.
 
     Adds `runs`, an array of (start, length, period) in words, by start and then
     period, and `collapsed`: the words, joined by one space, that no run contains
-    beyond its first period. Columns of these names are replaced. Words are split
+    beyond its first period. Columns of these names are replaced, all others but
+    the text stay. Words are split
     at ASCII white space and compared as written. A null text counts as empty:
     no runs, and an empty `collapsed`. Repeated rows each get their own result.
     """
     rest = docs.drop("runs", "collapsed")
-    schema = T.StructType([*rest.schema.fields, T.StructField("runs", T.ArrayType(RUN)), T.StructField("collapsed", T.StringType())])
+    others = [k for k, name in enumerate(rest.columns) if name != text_column]
+    schema = T.StructType([*[rest.schema.fields[k] for k in others], T.StructField("runs", T.ArrayType(RUN)), T.StructField("collapsed", T.StringType())])
     place = rest.columns.index(text_column)
 
     def run(batches):
         for batch in batches:
             for row, stop, data, offsets in string_blocks(batch.column(place)):
                 runs, collapsed = _block_runs(data, offsets, min_words)
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, stop - row).columns, runs, collapsed], schema.names)
+                yield pa.RecordBatch.from_arrays([*[batch.column(k).slice(row, stop - row) for k in others], runs, collapsed], schema.names)
 
     return rest.mapInArrow(run, schema)
 
