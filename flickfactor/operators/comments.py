@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor.functions.validation import parse_uid, uid_reject_reason
+from flickfactor.plans.workspace import checkpointed
 
 COMMENT_COLUMNS = ["row_id", "video_id", "comment_text", "created_at", "user_id", "description", "tag"]
 
@@ -98,6 +99,29 @@ def comment_positives(raw: DataFrame, min_events: int = 5) -> DataFrame:
             .withColumn("pair_key", F.concat_ws(":", F.col("user_id").cast("string"), F.col("video_id").cast("string"))))
 
 
+def positive_pairs(raw: DataFrame, min_events: int = 5) -> DataFrame:
+    """The distinct (user_id, video_id) pairs of the positive examples, without their texts."""
+    ids = complete_ids(raw)
+    return ids.join(active_commenters(ids, min_events), "user_id", "left_semi").select("user_id", "video_id").distinct()
+
+
+def mutual_core(pairs: DataFrame, least: int = 5) -> DataFrame:
+    """The largest subset of distinct (user_id, video_id) pairs in which every user and every video has `least` partners.
+
+    Users and videos with fewer are dropped until none is left; each round works
+    on what the last one kept. Adds user_n and video_n, the partners within the core.
+    """
+    core, size = checkpointed(pairs.select("user_id", "video_id")), None
+    while True:
+        videos = core.groupBy("video_id").agg(F.count("*").alias("video_n")).where(F.col("video_n") >= least)
+        users = core.groupBy("user_id").agg(F.count("*").alias("user_n")).where(F.col("user_n") >= least)
+        counted = checkpointed(core.join(videos, "video_id").join(users, "user_id").select("user_id", "video_id", "user_n", "video_n"))
+        before, size = size if size is not None else core.count(), counted.count()
+        if size == before:
+            return counted
+        core = counted.select("user_id", "video_id")
+
+
 def video_audiences(positives: DataFrame) -> DataFrame:
     """Per video, its positive users ordered by the positive's row_id.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.operators import comments as cm, encoding, negatives as ng, sampling
+from flickfactor.operators.related import related_videos as similar_audiences
 from flickfactor.plans.workspace import checkpointed, run_folder
 from flickfactor.sources import read_table
 
@@ -58,6 +59,16 @@ def top_videos_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.top_videos_by_audience(comment_positives(spark, data_dir))
 
 
+def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each video, the ten videos whose engaged commenters overlap most with its own."""
+    return similar_audiences(checkpointed(cm.positive_pairs(_raw(spark, data_dir), MIN_EVENTS)))
+
+
+def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the comment log in which every user and every video keeps at least five partners."""
+    return cm.mutual_core(cm.complete_ids(_raw(spark, data_dir)).select("user_id", "video_id").distinct(), MIN_EVENTS)
+
+
 def negative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ng.negative_candidates(checkpointed(comment_positives(spark, data_dir)), DRAWS, SEED)
 
@@ -179,3 +190,16 @@ SELECT (SELECT count(*) FROM video_comments) AS raw_rows,
        (SELECT count(*) FROM pos) AS positives,
        (SELECT count(DISTINCT video_id) FROM pos) AS videos
 """
+
+RELATED_VIDEOS_SQL = COMPLETE_COMMENTS_SQL + """,
+sizes AS (SELECT video_id, count(*) AS n FROM pos GROUP BY video_id),
+met AS (
+  SELECT a.video_id, b.video_id AS other, count(*) AS n_shared
+  FROM pos a JOIN pos b ON a.user_id = b.user_id AND a.video_id <> b.video_id GROUP BY ALL
+)
+SELECT m.video_id,
+       CAST(row_number() OVER (PARTITION BY m.video_id ORDER BY n_shared * n_shared / o.n DESC, n_shared DESC, other) AS INTEGER) AS rank,
+       other AS related_video_id, n_shared, n_shared / sqrt(CAST(s.n AS DOUBLE) * o.n) AS similarity
+FROM met m JOIN sizes s ON s.video_id = m.video_id JOIN sizes o ON o.video_id = other
+QUALIFY rank <= 10
+"""

@@ -18,8 +18,9 @@ from flickfactor.functions.text import normalise_tag
 from flickfactor.functions.timecols import utc_month, utc_year
 from flickfactor.functions.validation import is_valid_rating
 from flickfactor.operators import batches as bt, comments as cm, ratings as rt
-from flickfactor.plans.workspace import run_folder
+from flickfactor.plans.workspace import checkpointed, run_folder
 from flickfactor.sources import read_table
+from flickfactor.sources.comment_csv import COMMENT_EXPORT, FILE, RAW, read_by_header
 
 
 def write_rating_log(raw: DataFrame, out_dir: str) -> dict[str, str]:
@@ -91,6 +92,19 @@ def write_comment_tables(raw: DataFrame, out_dir: str) -> dict[str, str]:
     return {"comments": comments_path, "quarantine": quarantine_path}
 
 
+def load_comment_csv(spark: SparkSession, path: str, out_dir: str) -> dict[str, str]:
+    """Load a CSV export of the comment log into a comment table and two quarantine tables.
+
+    `malformed` has the records that don't fit their columns, with their raw
+    text; `quarantine` the rows whose commenter id is missing or unreadable.
+    Returns the tables' paths.
+    """
+    parsed = checkpointed(read_by_header(spark, path, COMMENT_EXPORT))  # every file is parsed once
+    malformed_path = os.path.join(out_dir, "comments_malformed")
+    parsed.where(F.col(RAW).isNotNull()).select(RAW, FILE).write.mode("overwrite").parquet(malformed_path)
+    return write_comment_tables(parsed.where(F.col(RAW).isNull()).drop(RAW, FILE), out_dir) | {"malformed": malformed_path}
+
+
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_comment_tables(read_table(spark, data_dir, "video_comments"), run_folder(spark, "ingest_comments"))
     return spark.read.parquet(paths["comments"])
