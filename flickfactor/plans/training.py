@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from flickfactor.operators import adam, dsgd, encoding, init, ratings as rt, sampling
 from flickfactor.operators.recommend import NumpyScorer, recommend_top_n
+from flickfactor.operators.scoring import score_pairs
 from flickfactor.plans.profile import load_current_ratings
+from flickfactor.plans.saved_model import SavedModel
 from flickfactor.plans.workspace import checkpointed, run_folder
 from flickfactor.sources import read_table
 
@@ -232,6 +234,53 @@ def explicit_rating_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_explicit_training(spark, data_dir, run_folder(spark, "explicit_rating_training"))
 
 
+def _warm_side(vectors: DataFrame, codes: DataFrame, id_col: str, code_col: str, side: str, n: int) -> DataFrame:
+    """Saved factors and bias of every coded id; ids without any begin as seeded draws."""
+    saved = vectors.select(id_col, F.col("factors").cast("array<double>").alias("saved"), "bias")
+    new = init.he_normal_factors(codes.join(saved, id_col, "left_anti"), id_col, side, n, FACTORS).select(F.col("id").alias(id_col), "factors")
+    return (codes.join(saved, id_col, "left").join(new, id_col, "left")
+            .select(F.col(code_col).alias("code"), F.coalesce("saved", "factors").alias("w"), F.coalesce("bias", F.lit(0.0)).alias("b")))
+
+
+def _add_unrated(spark: SparkSession, path: str, saved: DataFrame, id_col: str, out_path: str) -> None:
+    """The refreshed factor table, with the saved rows of ids that have no ratings."""
+    fresh = spark.read.parquet(path)
+    rest = saved.join(fresh, id_col, "left_anti").select(id_col, F.col("factors").cast("array<double>").alias("factors"), "bias")
+    fresh.unionByName(rest).write.mode("overwrite").parquet(out_path)
+
+
+def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Continue training the saved neural model on all current ratings in a given run folder.
+
+    Writes `user_vectors`, `movie_vectors`, `dense_weights` and `loss_history`
+    under the folder's `refreshed` folder, and returns each holdout row with its
+    scores under the saved and under the refreshed model. Called again on the
+    same folder, it goes on after the last finished epoch.
+    """
+    saved = SavedModel(spark, data_dir)
+    user_vectors, movie_vectors = read_table(spark, data_dir, "user_vectors"), read_table(spark, data_dir, "movie_vectors")
+    data = prepare_explicit(spark, data_dir, out_dir)
+    ucodes, icodes = (spark.read.parquet(os.path.join(out_dir, name)) for name in ("user_codes", "item_codes"))
+    start = dsgd.Start(_warm_side(user_vectors, ucodes, "user_id", "user_code", "user", data.n_users),
+                       _warm_side(movie_vectors, icodes, "item_id", "item_code", "item", data.n_items), saved.layers)
+    cfg = dsgd.TrainConfig(model="neural", lo=data.lo, hi=data.hi, lr=NEURAL_LR, seed=SEED)
+    fitted = dsgd.train(spark, data.train, data.n_users, data.n_items, cfg, os.path.join(out_dir, "neural"), test_rows=data.test, start=start)
+    _write_trained(spark, fitted, data, "refreshed/rated")
+    rated = os.path.join(out_dir, "refreshed", "rated")
+    _add_unrated(spark, os.path.join(rated, "user_vectors"), user_vectors, "user_id", os.path.join(out_dir, "refreshed", "user_vectors"))
+    _add_unrated(spark, os.path.join(rated, "item_vectors"), movie_vectors, "item_id", os.path.join(out_dir, "refreshed", "movie_vectors"))
+    after = dsgd.predict(fitted, data.test).select("user_id", "item_id", "rating", F.col("prediction").alias("score_after"))
+    scored = score_pairs(after, saved.users, saved.items, "neural", data.lo, data.hi, saved.layers)
+    path = os.path.join(out_dir, "holdout_scores")
+    scored.select("user_id", "item_id", "rating", F.col("score").alias("score_before"), "score_after").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores before and after the saved neural model is trained on with all current ratings."""
+    return run_refresh(spark, data_dir, run_folder(spark, "refresh_saved_model"))
+
+
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch training loss (dropout on) and holdout loss (dropout off) of the neural model."""
     _, fitted = _explicit_neural(spark, data_dir)
