@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flickfactor.operators.best_rows import Best
 from flickfactor.plans.workspace import checkpointed
 
 BLOCK_ANCHORS = 16_384
@@ -57,44 +58,6 @@ def _exact(vector: np.ndarray, rows: np.ndarray) -> list[int]:
     return [min(max(sum(x * int(y) for x, y in zip(whole, row)), LONG.min), LONG.max) for row in rows]
 
 
-class Best:
-    """The k best rows of each anchor: highest score first, then smallest id."""
-
-    def __init__(self, anchors: int, k: int):
-        self.score = np.full((anchors, k), LONG.min)
-        self.id = np.full((anchors, k), LONG.max)
-        self.filled = np.zeros((anchors, k), bool)
-
-    def add(self, at: np.ndarray, scores: np.ndarray, ids: np.ndarray, usable: np.ndarray) -> None:
-        """Offer rows `ids` with their scores for anchors `at`, where `usable` says so."""
-        k = self.score.shape[1]
-        usable = usable & (scores >= self.score[at, -1][:, None])
-        if np.count_nonzero(usable) > 8 * k * len(at) and len(ids) > k:
-            least = np.partition(np.where(usable, scores, LONG.min), len(ids) - k, axis=1)[:, -k]
-            usable &= scores >= least[:, None]
-        row, column = np.nonzero(usable)
-        score, name = scores[row, column], ids[column]
-        better = (score > self.score[at[row], -1]) | (name < self.id[at[row], -1]) | ~self.filled[at[row], -1]
-        if not better.any():
-            return
-        touched = np.unique(row[better])
-        have_row, have_place = np.nonzero(self.filled[at[touched]])
-        have = at[touched][have_row]
-        row = np.concatenate([row[better], touched[have_row]])
-        score = np.concatenate([score[better], self.score[have, have_place]])
-        name = np.concatenate([name[better], self.id[have, have_place]])
-        order = np.lexsort((name, ~score, row))
-        row, score, name = row[order], score[order], name[order]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        first = place < k
-        row, place = at[row[first]], place[first]
-        self.score[row, place], self.id[row, place], self.filled[row, place] = score[first], name[first], True
-
-    def candidates(self, anchor_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        row, place = np.nonzero(self.filled)
-        return anchor_ids[row], self.score[row, place], self.id[row, place]
-
-
 def _batch(anchor: np.ndarray, score: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(score), pa.array(name)], ["anchor_id", "score", "id"])
 
@@ -117,7 +80,7 @@ def _positives(rows: DataFrame, shared, k: int) -> DataFrame:
                 for start in range(0, len(anchors), TILE_ANCHORS):
                     at = anchors[start:start + TILE_ANCHORS]
                     best.add(at, _inner_products(vectors[at], row_vector[here]), row_id[here], ids[at][:, None] != row_id[here])
-        yield _batch(*best.candidates(ids))
+        yield _batch(*best.found(ids))
 
     return rows.mapInArrow(run, CANDIDATE)
 
@@ -144,7 +107,7 @@ def _negatives(rows: DataFrame, shared, windows, k: int) -> DataFrame:
                 other = labels[at][:, None] != row_label
                 for window, lowest, highest in zip(best, *windows.value):
                     window.add(at, scores, row_id, other & (scores >= lowest[at][:, None]) & (scores <= highest[at][:, None]))
-        found = np.concatenate([np.column_stack(window.candidates(ids)) for window in best])
+        found = np.concatenate([np.column_stack(window.found(ids)) for window in best])
         yield _batch(*np.unique(found, axis=0).T)  # overlapping windows share rows
 
     return rows.mapInArrow(run, CANDIDATE)
