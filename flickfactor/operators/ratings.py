@@ -120,9 +120,9 @@ def rating_profile(r: DataFrame) -> DataFrame:
 
 
 def rating_range(r: DataFrame) -> tuple[float, float]:
-    """(lo, hi) of the current ratings, the range bounded scorers rescale to."""
+    """(lo, hi) of the current ratings, the range bounded scorers rescale to; (0, 0) without ratings."""
     row = r.agg(F.min("rating").alias("lo"), F.max("rating").alias("hi")).first()
-    return float(row["lo"]), float(row["hi"])
+    return float(row["lo"] or 0), float(row["hi"] or 0)
 
 
 def rating_value_histogram(r: DataFrame) -> DataFrame:

@@ -170,24 +170,52 @@ FROM ({DISTINCT_COMMENTS_SQL}) WHERE {PARSED_UID_SQL} IS NULL
 # --- Monthly batch maintenance of the current rating table -----------------
 
 
+KEYED = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()), T.StructField("rating", T.DoubleType()),
+                      T.StructField("rated_ts", T.LongType()), T.StructField("batch_month", T.StringType())])
+
+
 def _month_batches(raw: DataFrame) -> DataFrame:
     valid = raw.filter(is_valid_rating())
     return valid.withColumn("batch_month", utc_month("rated_ts"))
 
 
+def _latest_of_month(rows: DataFrame) -> DataFrame:
+    """One row per month and pair: its latest rating, of equally late ones the highest."""
+    return (rows.groupBy("batch_month", "user_id", "item_id")
+            .agg(F.max(F.struct(F.col("rated_ts").alias("t"), F.col("rating").alias("r"))).alias("m"))
+            .select("user_id", "item_id", F.col("m.r").alias("rating"), F.col("m.t").alias("rated_ts"), "batch_month"))
+
+
+def _merge_late_ratings(spark: SparkSession, raw: DataFrame, table_dir: str, log: bt.BatchLog) -> None:
+    """Commit what committed months have gained, each as a batch named '<month>+<number of batches before>'."""
+    done = log.applied()
+    merged = bt.read_partitions(spark, table_dir, KEYED, "batch_month", done).drop("batch_month")
+    months = _month_batches(raw).where(F.col("batch_month").isin(done))
+    late = checkpointed(_latest_of_month(months).join(merged, merged.columns, "left_anti"))
+    gained = sorted(row["batch_month"] for row in late.select("batch_month").distinct().collect())
+    if gained:
+        suffix = f"+{len(done)}"
+        bt.write_batch_partitions(late.withColumn("batch_month", F.concat("batch_month", F.lit(suffix))), table_dir, "batch_month")
+        log.record_many(len(done), [month + suffix for month in gained])
+
+
 def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
                           stop_after: int | None = None, months_per_job: int = 12) -> DataFrame:
     """Merge valid ratings into the keyed table one UTC month at a time, in month order.
 
     Pending months are applied in order, `months_per_job` consecutive months
     per Spark job (each month reduced to one row per pair in its own
-    partition), and committed after their job. Committed months are skipped,
-    so calling this again resumes after a stop and merges months that are new in `raw`.
+    partition), and committed after their job. Committed months are not merged
+    again, so calling this again resumes after a stop. Ratings that `raw` has got
+    since then for a committed month are merged as a late batch of that month.
     `stop_after` applies at most that many new months (used to exercise
     restarts). Returns the keyed table.
     """
     log = bt.BatchLog(spark, table_dir)
-    done = set(log.applied())
+    done = log.applied()
+    if done:
+        _merge_late_ratings(spark, raw, table_dir, log)
+        done = log.applied()
     new = _month_batches(raw).filter(~F.col("batch_month").isin(done)) if done else _month_batches(raw)
     months = sorted(r["batch_month"] for r in new.select("batch_month").distinct().collect())
     # One pass over the months that aren't committed yet, partitioned by month; each job then reads only its months.
@@ -201,11 +229,7 @@ def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
         chunk = pending[start:start + months_per_job]
         labels = [m for _, m in chunk]
         batch = spark.read.parquet(staged).filter(F.col("batch_month").isin(labels))
-        reduced = (batch.groupBy("batch_month", "user_id", "item_id")
-                   .agg(F.max(F.struct(F.col("rated_ts").alias("t"), F.col("rating").alias("r"))).alias("m"))
-                   .select("user_id", "item_id", F.col("m.r").alias("rating"), F.col("m.t").alias("rated_ts"),
-                           "batch_month"))
-        bt.write_batch_partitions(reduced, table_dir, "batch_month")
+        bt.write_batch_partitions(_latest_of_month(batch), table_dir, "batch_month")
         log.record_many(chunk[0][0], labels)
     return keyed_rating_table(spark, table_dir)
 
@@ -213,16 +237,13 @@ def apply_monthly_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
 def keyed_rating_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table over committed batches: one row per pair with its batch month."""
     committed = bt.BatchLog(spark, table_dir).applied()
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
-                           T.StructField("rating", T.DoubleType()), T.StructField("rated_ts", T.LongType()),
-                           T.StructField("batch_month", T.StringType())])
     if not committed:
         return spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, rated_at timestamp, batch_month string")
-    rows = bt.read_partitions(spark, table_dir, schema, "batch_month", committed)
+    rows = bt.read_partitions(spark, table_dir, KEYED, "batch_month", committed)
     best = (rows.groupBy("user_id", "item_id")
             .agg(F.max(F.struct("rated_ts", "rating", "batch_month")).alias("m")))
     return best.select("user_id", "item_id", F.col("m.rating").alias("rating"),
-                       F.timestamp_seconds("m.rated_ts").alias("rated_at"), F.col("m.batch_month").alias("batch_month"))
+                       F.timestamp_seconds("m.rated_ts").alias("rated_at"), F.substring("m.batch_month", 1, 7).alias("batch_month"))
 
 
 def upsert_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:

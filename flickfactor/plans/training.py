@@ -11,6 +11,7 @@ import logging
 import math
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -99,10 +100,9 @@ def prepare_explicit(spark: SparkSession, data_dir: str, out_dir: str) -> Explic
     load_current_ratings(spark, data_dir).select("user_id", "item_id", "rating").write.mode("overwrite").parquet(r_path)
     r = spark.read.parquet(r_path)
     prof = rt.rating_profile(r).first()
-    LOG.info("profile: %d users, %d items, ratings %.1f to %.1f",
-             prof["n_users"], prof["n_items"], prof["min_rating"], prof["max_rating"])
-    print(f"users={prof['n_users']} items={prof['n_items']} min_rating={prof['min_rating']} "
-          f"max_rating={prof['max_rating']}")
+    low, high = float(prof["min_rating"] or 0), float(prof["max_rating"] or 0)
+    LOG.info("profile: %d users, %d items, ratings %.1f to %.1f", prof["n_users"], prof["n_items"], low, high)
+    print(f"users={prof['n_users']} items={prof['n_items']} min_rating={low} max_rating={high}")
     users = encoding.dense_codes(r, "user_id", "user_code")
     items = encoding.dense_codes(r, "item_id", "item_code")
     users.write.mode("overwrite").parquet(os.path.join(out_dir, "user_codes"))
@@ -115,9 +115,8 @@ def prepare_explicit(spark: SparkSession, data_dir: str, out_dir: str) -> Explic
              .select("user_id", "item_id", "user_code", "item_code", "rating", F.col("rating").alias("y"), "split"))
     split_path = os.path.join(out_dir, "split")
     split.write.mode("overwrite").partitionBy("split").parquet(split_path)
-    split = spark.read.parquet(split_path)
-    return ExplicitData(r, split, prof["n_users"], prof["n_items"], float(prof["min_rating"]),
-                        float(prof["max_rating"]), out_dir)
+    split = spark.read.schema(split.schema).parquet(split_path)
+    return ExplicitData(r, split, prof["n_users"], prof["n_items"], low, high, out_dir)
 
 
 def rating_examples_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,6 +310,25 @@ def compare_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def choose_factor_count(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = (10, 50, 100), folds: int = 3, epochs: int = 5) -> DataFrame:
+    """Cross-validate the neural model with different numbers of factors; `chosen` marks the lowest error."""
+    out = run_folder(spark, "choose_factor_count")
+    data = prepare_explicit(spark, data_dir, out)
+    rows = checkpointed(sampling.equal_folds(data.split.drop("split"), ["user_id", "item_id"], folds, SEED))
+    predicted = []
+    for k in counts:
+        for fold in range(folds):
+            cfg = dsgd.TrainConfig(model="neural", k=k, epochs=epochs, lo=data.lo, hi=data.hi, lr=NEURAL_LR, seed=SEED)
+            fitted = dsgd.train(spark, rows.where(F.col("fold") != fold), data.n_users, data.n_items, cfg, os.path.join(out, f"factors={k}", f"fold={fold}"))
+            predicted.append(dsgd.predict(fitted, rows.where(F.col("fold") == fold)).select(F.lit(k).alias("n_factors"), "rating", "prediction"))
+    error = F.col("rating") - F.col("prediction")
+    found = (reduce(DataFrame.union, predicted).groupBy("n_factors")
+             .agg(F.count("prediction").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")))
+    found = checkpointed(found)
+    best = found.orderBy("rmse", "n_factors").limit(1).select(F.col("n_factors").alias("best"))
+    return found.join(F.broadcast(best)).select("n_factors", "n", "rmse", "mae", (F.col("n_factors") == F.col("best")).alias("chosen"))
+
+
 def recommend_unseen_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on all current ratings; each user's ten best-scoring unrated movies."""
     out = run_folder(spark, "recommend_unseen_trained")

@@ -79,3 +79,19 @@ def test_months_that_arrive_later_are_merged(spark):
     # An id followed by a line break is not an id.
     ids = spark.createDataFrame([("123\n",), ("123.0",)], "comment_user_uid string").select(parse_uid().alias("id"))
     assert [r["id"] for r in ids.collect()] == [None, 123]
+
+
+def test_late_ratings_of_a_committed_month_are_merged(spark, sf0001):
+    raw = read_table(spark, sf0001, "ratings")
+    folder = run_folder(spark, "test-late")
+    early = raw.filter("rated_ts < 1420070400 and user_id % 3 != 0")  # a third of the users arrives later
+    ig.apply_monthly_batches(spark, early, folder).count()
+    for _ in range(2):
+        table = ig.apply_monthly_batches(spark, raw, folder).select("user_id", "item_id", "rating", "rated_at")
+        wanted = ig.latest_ratings(spark, sf0001)
+        assert table.count() == wanted.count() and wanted.exceptAll(table).count() == 0
+
+
+def test_upsert_job_gives_the_latest_ratings(spark, sf0001):
+    table = ig.upsert_rating_batches(spark, sf0001).select("user_id", "item_id", "rating", "rated_at")
+    assert table.exceptAll(ig.latest_ratings(spark, sf0001)).count() == 0
