@@ -18,7 +18,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "img", "wbr"}
 _LEAF = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "td", "th", "caption", "figcaption", "blockquote"}
-_NEVER = {"script", "style", "noscript", "template", "head", "title", "nav", "aside", "form", "button", "select", "textarea",
+_NEVER = {"script", "style", "noscript", "template", "head", "title", "nav", "aside", "button", "select", "textarea",
           "iframe", "svg", "canvas", "object", "dialog", "menu", "audio", "video"}
 # Words in class, id or role names that mark parts beside the article.
 _BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -26,6 +26,10 @@ _BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner",
            "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo", "promotion", "related",
            "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
            "toolbar", "widget", "complementary", "contentinfo", "reactions", "responses"}
+# Words that make a name speak of the layout around such parts, as in has-sidebar or widget-container.
+_AROUND = {"body", "container", "content", "has", "inner", "layout", "main", "no", "page", "site", "with", "without", "wrap", "wrapper"}
+# How surely an element stands beside the article.
+_PART_OF_IT, _MAYBE, _LIKELY, _SURELY = range(4)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # An opening tag ends these open elements of the same kind, as browsers do.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -38,7 +42,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.beside = ["page"], [0], [False]
+        self.tags, self.parents, self.beside = ["page"], [0], [_PART_OF_IT]
         self.open = [0]
         self.blocks: list[list] = [[0, [], 0]]  # element, texts, characters of links
         self.links = 0
@@ -74,13 +78,19 @@ class _Page(HTMLParser):
             return
         self._close_implied(tag)
         parent = self.open[-1]
-        names = {w.lower() for key, value in attrs if key in ("class", "id", "role") and value for w in _WORD.findall(value)}
+        names = [{w.lower() for w in _WORD.findall(name)} for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
         in_article = any(self.tags[k] in ("article", "main") for k in self.open)
-        beside = tag in _NEVER or bool(names & _BESIDE) and tag not in ("body", "html", "article", "main")
-        beside |= tag == "footer" or (tag == "header" or "header" in names and tag not in _LEAF) and not in_article
+        beside = _PART_OF_IT
+        if tag in _NEVER:
+            beside = _SURELY
+        elif tag == "footer" or (tag == "header" or any("header" in name for name in names) and tag not in _LEAF) and not in_article:
+            beside = _LIKELY
+        elif tag not in ("body", "html", "article", "main"):
+            found = [name for name in names if name & _BESIDE]
+            beside = _LIKELY if any(not name & _AROUND for name in found) else _MAYBE if found or tag == "form" else _PART_OF_IT
         self.tags.append(tag)
         self.parents.append(parent)
-        self.beside.append(self.beside[parent] or beside)
+        self.beside.append(beside)
         self.open.append(len(self.tags) - 1)
         if tag == "a":
             self.links += 1
@@ -106,14 +116,39 @@ class _Page(HTMLParser):
             block[2] += len(data.strip())
 
 
+def _beside(page: _Page) -> list[bool]:
+    """Which elements stand beside the article, or in one that does.
+
+    Names alone don't remove an element that holds an article element, and names
+    of the layout around other parts none that holds most of the page's text.
+    """
+    tags, parents, sure = page.tags, page.parents, page.beside
+    out = [level == _SURELY for level in sure]
+    for k in range(1, len(tags)):
+        out[k] = out[k] or out[parents[k]]
+    size, article = [0] * len(tags), [tag in ("article", "main") and not out[k] for k, tag in enumerate(tags)]
+    named = [level == _LIKELY for level in sure]
+    for k in range(1, len(tags)):
+        named[k] = named[k] or named[parents[k]] and not article[k]
+    for k, texts, _ in page.blocks:
+        size[k] += 0 if out[k] or named[k] else len("".join(texts).strip())
+    for k in range(len(tags) - 1, 0, -1):  # an element opens after its parent
+        size[parents[k]] += size[k]
+        article[parents[k]] |= article[k]
+    for k in range(1, len(tags)):
+        gone = not article[k] and (sure[k] == _LIKELY or sure[k] == _MAYBE and 2 * size[k] <= size[0])
+        out[k] = out[k] or out[parents[k]] or gone
+    return out
+
+
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by an empty line."""
     page = _Page()
     page.feed(html)
     page.close()
-    tags, parents = page.tags, page.parents
+    tags, parents, beside = page.tags, page.parents, _beside(page)
     blocks = [(k, text, min(1.0, linked / len(text))) for k, texts, linked in page.blocks
-              if not page.beside[k] and (text := " ".join("".join(texts).split()))]
+              if not beside[k] and (text := " ".join("".join(texts).split()))]
     if not blocks:
         return ""
     score = [0.0] * len(tags)
@@ -138,9 +173,10 @@ def main_text(html: str) -> str:
     keep = [False] * len(tags)
     keep[best] = True
     for k in range(1, len(tags)):
-        if best and k != best and parents[k] == parents[best] and not page.beside[k]:
+        if best and k != best and parents[k] == parents[best] and not beside[k]:
             plain = size[k] and linked_size[k] / size[k] < 0.25
-            keep[k] = bool(plain and (score[k] >= 0.2 * score[best] or tags[k] == "h1" or tags[k] in _LEAF and size[k] > 80))
+            keep[k] = bool(plain and (score[k] >= 0.2 * score[best] or tags[k] == "h1" or tags[k] in _LEAF and size[k] > 80
+                                      or tags[k] == tags[best] == "section"))  # the sections of one text
         # Lists and boxes that are mostly links are menus, also inside the article.
         menu = tags[k] not in _INLINE | _LEAF and size[k] and linked_size[k] > 0.6 * size[k]
         keep[k] = (keep[k] or keep[parents[k]]) and not menu

@@ -31,15 +31,19 @@ def _text(points: np.ndarray) -> str:
 
 
 class ByteTokenizer:
-    """Encodes Arrow string columns; build it from the tokenizer's JSON text."""
+    """Encodes Arrow string columns; build it from the tokenizer's JSON text.
 
-    def __init__(self, json_text: str) -> None:
+    Control tokens that a text spells out get their control ids, as in the
+    tokenizer's library, or are encoded like other text if `control_as_text`.
+    """
+
+    def __init__(self, json_text: str, control_as_text: bool = False) -> None:
         # A task has one core; more threads would only take memory. The library reads this setting at each call.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(json_text)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = control_as_text
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         # Every character of a byte-level token stands for one byte.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)

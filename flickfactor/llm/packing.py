@@ -127,20 +127,21 @@ _tokenizers: dict[int, ByteTokenizer] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
-                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", control_as_text: bool = False) -> DataFrame:
     """Token ids of every whole text, ended by `end_id` and cut to fit the capacity.
 
     Returns (id column, piece, start, length, ids): `start` counts the
     document's ids before the piece, `ids` holds unsigned 32-bit little-endian
     ids. Only documents longer than the capacity are cut; their first piece
-    takes the remainder. A null or empty text is the end id alone.
+    takes the remainder. A null or empty text is the end id alone. Control tokens
+    that a text spells out get their control ids, unless `control_as_text`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(open(tokenizer_path, encoding="utf-8").read())
 
     def run(batches):
-        key = hash(shared.value)
+        key = hash((shared.value, control_as_text))
         if key not in _tokenizers:
-            _tokenizers[key] = ByteTokenizer(shared.value)
+            _tokenizers[key] = ByteTokenizer(shared.value, control_as_text)
         for batch in batches:
             for row, stop, ids, offsets in _tokenizers[key].encode(batch.column(1)):
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
@@ -176,7 +177,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     already named sequence_id or offset are replaced.
     """
     spark = pieces.sparkSession
-    stored = checkpointed(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    rest = pieces.drop("sequence_id", "offset")
+    stored = checkpointed(rest.select("length", F.struct(*[F.col(f"`{c}`") for c in rest.columns]).alias("_piece"), F.monotonically_increasing_id().alias("_row")))
     # The upper bits of the row key are the partition that wrote the row.
     stored = stored.withColumn("_part", F.shiftright("_row", 33))
     sizes = checkpointed(stored.groupBy("length", "_part").agg(F.count("*").alias("_n")))
@@ -196,5 +198,4 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
               .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_stop")))
               .withColumn("sequence_id", F.col("_first") + F.floor(nth / F.col("_each")))
               .withColumn("offset", F.col("_at") + (nth % F.col("_each")) * F.col("length")))
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return placed.select(*[F.col(f"`{c}`") for c in kept], "sequence_id", "offset")
+    return placed.select("_piece.*", "sequence_id", "offset")

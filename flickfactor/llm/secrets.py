@@ -110,8 +110,9 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_colu
     """Secrets in every whole text: (id column, spans array<struct<start, rule, kind, end>>).
 
     Start and end count code points, the end is exclusive; spans are in order
-    of start, then of the rules. Null and empty texts have none. The id must
-    identify a row; rows without id are left out. Other columns are not read.
+    of start, then of the rules. Null and empty texts have none. Rows that repeat
+    an id must have the same text, and each get its spans; rows without id are
+    left out. Other columns are not read.
     """
     rows = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text")).where("id is not null")
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
@@ -135,7 +136,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_colu
     until = Window.partitionBy("id", "rule").orderBy("nth")
     end = F.sum(F.col("gap") + F.col("size")).over(until)
     kind = F.element_at(F.array(*[F.lit(r.kind) for r in rules]), F.col("rule") + 1)
-    spans = (reduce(DataFrame.union, found).withColumn("end", end).where("counts")
+    # Rows that are repeated have the same matches, which count once.
+    spans = (reduce(DataFrame.union, found).distinct().withColumn("end", end).where("counts")
              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
                  (F.col("end") - F.col("size")).alias("start"), "rule", kind.alias("kind"), "end"))).alias("spans")))
     return (rows.select("id").join(spans, "id", "left")
@@ -144,14 +146,18 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_colu
 
 def redact_secrets(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    mask: str = "[secret]") -> DataFrame:
-    """The documents with every span of `found` replaced by a mask; overlapping spans become one."""
-    spans = found.where(F.size("spans") > 0).select(F.col(id_column).alias("_id"), "spans")
-    text = docs[text_column]
+    """The documents with every span of `found` replaced by a mask; overlapping spans become one.
+
+    All rows and columns stay. Rows that repeat an id have the same text; a null text stays null.
+    """
+    spans = found.where(F.size("spans") > 0).dropDuplicates([id_column])
+    text = F.col(f"doc.`{text_column}`")
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     step = lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
         F.concat(acc["done"], F.when(s["start"] >= acc["at"], F.concat(
             F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).otherwise("")).alias("done"),
         s["end"].alias("at")))
-    clean = F.aggregate("spans", start, step, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return (docs.join(spans, docs[id_column] == spans["_id"], "left")
-            .withColumn(text_column, F.when(F.col("spans").isNull(), text).otherwise(clean)).drop("_id", "spans"))
+    clean = F.aggregate("found.spans", start, step, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
+    masked = F.when(F.col("found.spans").isNull(), text).otherwise(clean).alias(text_column)
+    return (docs.alias("doc").join(spans.alias("found"), F.col(f"doc.`{id_column}`") == F.col(f"found.`{id_column}`"), "left")
+            .select(*[masked if c == text_column else F.col(f"doc.`{c}`") for c in docs.columns]))
