@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 2048
 BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -52,19 +53,18 @@ def string_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[
     A null counts as an empty text. One row is never cut.
     """
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if not n:
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64, n + 1, column.offset * 8)
-    data = column.buffers()[2]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    row = 0
-    while row < n:
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
-        stop = min(stop, n)
-        yield row, stop, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
-        row = stop
+    for start in range(0, len(column), BLOCK_ROWS):  # a cast copies the texts, so not of all rows at once
+        part = column.slice(start, BLOCK_ROWS).cast(pa.large_string()).fill_null("")
+        n = len(part)
+        offsets = np.frombuffer(part.buffers()[1], np.int64, n + 1, part.offset * 8)
+        data = part.buffers()[2]
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        row = 0
+        while row < n:
+            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
+            stop = min(stop, n)
+            yield start + row, start + stop, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
+            row = stop
 
 
 def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
