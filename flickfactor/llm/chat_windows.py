@@ -20,7 +20,6 @@ TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 _CONTROL = r"(<|\[)(\\*)(\||/?s>|/?INST\]|/?SYS)"
 _ESCAPED = r"(<|\[)\\(\\*)(\||/?s>|/?INST\]|/?SYS)"
 BLOCK_TURNS = 1024
-_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 
 
 def escape(text: Column) -> Column:
@@ -32,21 +31,30 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def written_turn(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window."""
+    return F.concat(F.lit(TURN), escape(role), F.lit(SAYS), escape(text), F.lit(END))
+
+
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokens: str | None = None) -> DataFrame:
     """Windows of each conversation: (conv_id, window, n_tokens, new_from, text, loss array<struct<start, length>>).
 
     `turns` has conv_id, turn, role and text. Null roles and texts are empty;
     turns are ordered by number, role and text, nulls first; repeated rows are
-    turns of their own. Rows without conv_id are left out, other columns are
-    not read. Tokens are runs of letters, of digits or of other signs, plus
-    three for each turn's marks. A window stays within the budget unless a
-    single turn is longer; turns are never cut. Positions count code points from
+    turns of their own. Rows without conv_id are left out. `tokens` names a
+    column with the number of tokens of each `written_turn`. Without it, and
+    where it is null, a turn counts as many tokens as it has bytes, more than
+    any byte-level tokenizer makes of it; windows are then shorter than they
+    could be. Other columns are not read. A window stays within the budget
+    unless a single turn is longer; turns are never cut. Positions count code points from
     0: `new_from` is where the turns that no earlier window held begin, `loss`
     has the spans to learn from.
     """
+    counted = F.col(tokens).cast("long") if tokens else F.lit(None).cast("long")
     rows = (turns.where("conv_id is not null")
-            .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("tokens", F.regexp_count("text", F.lit(_TOKEN)).cast("long") + 3))
+            .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+                    counted.alias("tokens"))
+            .withColumn("tokens", F.coalesce("tokens", F.octet_length(written_turn(F.col("role"), F.col("text"))).cast("long"))))
     # Turns are numbered within blocks of turn numbers, then the blocks are added up, so that a very long
     # conversation is spread over tasks.
     block = ["conv_id", "block"]
@@ -78,9 +86,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
              .drop("room").join(begins, ["conv_id", "window"])
              .where((F.col("window_start") >= F.col("stop")) & (F.col("window_start") - F.col("start") <= history)))
     first = begins.where("window_start > 0").join(system, "conv_id")
-    written = lambda role, text: F.concat(F.lit(TURN), escape(role), F.lit(SAYS), escape(text), F.lit(END))
     part = lambda new, nth, role, text, tokens: F.struct(
-        F.lit(new).alias("new"), nth.alias("nth"), written(role, text).alias("written"), tokens.alias("tokens"),
+        F.lit(new).alias("new"), nth.alias("nth"), written_turn(role, text).alias("written"), tokens.alias("tokens"),
         F.when(F.lit(new) & (role == "assistant"), F.length(escape(text))).alias("learn")).alias("part")
     own = [F.col(c) for c in ("nth", "role", "text", "tokens")]
     parts = (cut.select("conv_id", "window", part(True, *own))
