@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 26
 
 
-def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `id` is in `ids`, and few others.
+def likely_rows(rows: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """The rows whose `key` is in `ids`, and few others.
 
     The ids set bits of a bitmap of fixed size, 8 MB at most, which every task
-    gets whatever the size of the tables. A join on the id still has to follow,
+    gets whatever the size of the tables. A join on the key still has to follow,
     but it only shuffles what the bitmap let through.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     bitmaps = (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
     at = F.bitmap_bit_position(place)
