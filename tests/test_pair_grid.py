@@ -33,3 +33,7 @@ def _joins(df) -> int:
 
 def test_regularized_loss_moves_no_vector_with_a_rating(spark, sf0001):
     assert _joins(sm.regularized_loss(spark, sf0001)) == 1  # three errors with three penalties
+
+
+def test_model_error_moves_no_vector_with_a_rating(spark, sf0001):
+    assert _joins(sm.model_error(spark, sf0001)) == 0
