@@ -1,13 +1,12 @@
 """Full-batch Adam on the inner-product model, as table updates.
 
-One step: join the current factors to the ratings once, take each row's error,
-and give it to the user with the item's vector and to the item with the user's.
-The sums of err * vector per side and id are 50 plain sum aggregates (hash
-aggregation with map-side combine, so a very active user or a popular item is
-pre-reduced per partition). They are left-joined to the factor table, so ids
-without ratings still decay under L2, and Adam is applied element-wise as Column
-arithmetic. Both sides are one table with the moments as columns, written to the
-shared folder after each step, which cuts the lineage.
+One step takes each rating's error and gives it to the user with the item's
+vector and to the item with the user's. This happens in the cells of a grid of
+user and item blocks, which return one sum of err * vector for each of their ids,
+so that no vector moves with a single rating. The sums of all cells are
+left-joined to the factor table, so ids without ratings still decay under L2, and
+Adam is applied element-wise as Column arithmetic. Both sides are one table
+with the moments as columns, written to the shared folder after each step, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,10 +14,13 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfactor.functions.vectors import dot
+from flickfactor.operators.pair_grid import Cell, in_cells
+from flickfactor.operators.scoring import score_all_pairs
 from flickfactor.plans.workspace import checkpointed
 
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-7
@@ -30,21 +32,33 @@ def _factor_state(vectors: DataFrame, id_col: str, side: str, k: int) -> DataFra
                           F.col("factors").cast("array<double>").alias("w"), zeros.alias("m"), zeros.alias("v"))
 
 
-def _with_vectors(rated: DataFrame, state: DataFrame) -> DataFrame:
-    """Rated pairs with the user's vector p and the item's vector q; pairs without both go."""
-    users = state.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("w").alias("p"))
-    items = state.where("side = 'item'").select(F.col("id").alias("item_id"), F.col("w").alias("q"))
-    return rated.join(users, "user_id").join(items, "item_id")
+def _sides(state: DataFrame) -> list[DataFrame]:
+    """The users' and the items' vectors as a grid of pairs takes them."""
+    return [state.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), F.col("w").alias(f"{side}_factors"),
+                                                      F.lit(0.0).alias(f"{side}_bias")) for side in ("user", "item")]
 
 
-def _grad_sums(joined: DataFrame, k: int) -> DataFrame:
+def _cell_grads(k: int):
+    def sums(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+        cell = Cell(pairs, vectors, k)
+        err = cell.dot() - pairs["rating"].to_numpy()[cell.rows]
+        scored = ~np.isnan(err)
+        err, u, i = err[scored], cell.u[scored], cell.i[scored]
+        found = []
+        for side, own, at, other, other_at in (("user", cell.users, u, cell.items, i), ("item", cell.items, i, cell.users, u)):
+            rated = np.unique(at)
+            place = np.searchsorted(rated, at)
+            grads = np.stack([np.bincount(place, err * factor[other_at], len(rated)) for factor in other.factors], axis=1)
+            lists = pa.ListArray.from_arrays(np.arange(0, grads.size + 1, k, dtype=np.int32), grads.ravel())
+            found.append(pa.table({"side": pa.array([side] * len(rated), pa.string()), "id": pa.array(own.ids[rated], pa.int64()), "g": lists}))
+        return pa.concat_tables(found)
+    return sums
+
+
+def _grad_sums(rated: DataFrame, state: DataFrame, k: int) -> DataFrame:
     """Sums of err * the other side's vector for each (side, id)."""
-    err = dot("p", "q", k) - F.col("rating")
-    given = F.explode(F.array(
-        F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("q").alias("other")),
-        F.struct(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("p").alias("other")))).alias("to")
-    return (joined.select(err.alias("_err"), given).groupBy("to.side", "to.id")
-            .agg(*[F.sum(F.col("_err") * F.col("to.other").getItem(j)).alias(f"g{j}") for j in range(k)]))
+    cells = in_cells(rated, *_sides(state), _cell_grads(k), "side string, id long, g array<double>")
+    return cells.groupBy("side", "id").agg(*[F.sum(F.col("g").getItem(j)).alias(f"g{j}") for j in range(k)])
 
 
 def _adam_update(state: DataFrame, grads: DataFrame, n: int, l2: float, lr: float, t: int, k: int) -> DataFrame:
@@ -64,15 +78,15 @@ def _adam_update(state: DataFrame, grads: DataFrame, n: int, l2: float, lr: floa
 
 def dot_loss(rated: DataFrame, state: DataFrame, l2: float, k: int) -> float:
     """Mean squared error over rated pairs with both vectors plus l2 times all squared factors."""
-    err = dot("p", "q", k) - F.col("rating")
-    mse = _with_vectors(rated, state).agg(F.avg(err * err)).first()[0] or 0.0
+    err = F.col("score") - F.col("rating")
+    mse = score_all_pairs(rated, *_sides(state), {"score": "dot"}, k=k).agg(F.avg(err * err)).first()[0] or 0.0
     squares = state.agg(F.sum(F.aggregate("w", F.lit(0.0), lambda a, x: a + x * x))).first()[0] or 0.0
     return float(mse) + l2 * squares
 
 
 def adam_dot(spark: SparkSession, r: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
-             out_dir: str, steps: int = 1, lr: float = 0.001, l2: float = 1e-6, k: int = 50):
-    """Run `steps` full-batch Adam steps; returns (state, loss_start, loss_end).
+             out_dir: str, steps: int = 1, lr: float = 0.001, l2: float = 1e-6, k: int = 50, with_loss: bool = True):
+    """Run `steps` full-batch Adam steps; returns (state, loss_start, loss_end), the losses None unless `with_loss`.
 
     The state is (side, id, w, m, v), read back from the last step's files.
     """
@@ -83,10 +97,10 @@ def adam_dot(spark: SparkSession, r: DataFrame, user_vectors: DataFrame, movie_v
     rated = checkpointed(r.select("user_id", "item_id", "rating").join(ids("user", "user_id"), "user_id", "left_semi")
                          .join(ids("item", "item_id"), "item_id", "left_semi"))
     n = max(rated.count(), 1)
-    loss_start = dot_loss(rated, state, l2, k)
+    loss_start = dot_loss(rated, state, l2, k) if with_loss else None
     for t in range(1, steps + 1):
         path = os.path.join(out_dir, f"step={t}")
-        grads = _grad_sums(_with_vectors(rated, state), k)
+        grads = _grad_sums(rated, state, k)
         _adam_update(state, grads, n, l2, lr, t, k).write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
-    return state, loss_start, dot_loss(rated, state, l2, k)
+    return state, loss_start, dot_loss(rated, state, l2, k) if with_loss else None

@@ -29,17 +29,17 @@ FACTORS = 50
 L2 = 1e-6
 
 
-def _adam_dot(spark: SparkSession, data_dir: str, steps: int):
+def _adam_dot(spark: SparkSession, data_dir: str, steps: int, with_loss: bool = True):
     r = load_current_ratings(spark, data_dir)
     state, start, end = adam.adam_dot(
         spark, r, read_table(spark, data_dir, "user_vectors"), read_table(spark, data_dir, "movie_vectors"),
-        run_folder(spark, "adam_dot"), steps=steps, lr=0.001, l2=L2, k=FACTORS)
+        run_folder(spark, "adam_dot"), steps=steps, lr=0.001, l2=L2, k=FACTORS, with_loss=with_loss)
     return state.select("side", "id", F.col("w").alias("factors")), start, end
 
 
 def adam_step_dot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both factor tables after one full-batch Adam step from the saved factors."""
-    out, _, _ = _adam_dot(spark, data_dir, 1)
+    out, _, _ = _adam_dot(spark, data_dir, 1, with_loss=False)
     return out
 
 

@@ -37,3 +37,19 @@ def test_regularized_loss_moves_no_vector_with_a_rating(spark, sf0001):
 
 def test_model_error_moves_no_vector_with_a_rating(spark, sf0001):
     assert _joins(sm.model_error(spark, sf0001)) == 0
+
+
+def test_gradients_of_a_grid_move_no_vector_with_a_rating(spark):
+    rng = np.random.default_rng(6)
+    p, q = rng.random((6, 2)), rng.random((5, 2))
+    rated = [(u, i, float(1 + (u + i) % 5)) for u in range(5) for i in range(4)]
+    state = spark.createDataFrame([(s, n, w.tolist()) for s, side in (("user", p), ("item", q)) for n, w in enumerate(side)], "side string, id long, w array<double>")
+    grads = adam._grad_sums(spark.createDataFrame(rated, "user_id long, item_id long, rating double"), state, 2)
+    assert _joins(grads) == 0
+    want = {}
+    for u, i, r in rated:
+        err = p[u] @ q[i] - r
+        want["user", u] = want.get(("user", u), 0) + err * q[i]
+        want["item", i] = want.get(("item", i), 0) + err * p[u]
+    found = {(r.side, r.id): [r.g0, r.g1] for r in grads.collect()}
+    assert found.keys() == want.keys() and all(np.allclose(found[key], want[key]) for key in want)
