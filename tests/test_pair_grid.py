@@ -53,3 +53,8 @@ def test_gradients_of_a_grid_move_no_vector_with_a_rating(spark):
         want["item", i] = want.get(("item", i), 0) + err * p[u]
     found = {(r.side, r.id): [r.g0, r.g1] for r in grads.collect()}
     assert found.keys() == want.keys() and all(np.allclose(found[key], want[key]) for key in want)
+
+
+def test_one_adam_step_evaluates_no_loss(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(adam, "dot_loss", lambda *_: pytest.fail("the step returns no loss"))
+    assert tr.adam_step_dot(spark, sf0001).count() > 0
