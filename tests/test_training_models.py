@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +168,13 @@ def test_implicit_recommendations_are_new_and_ordered(spark, sf0001):
     for rows in by_user.values():
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+
+
+def test_a_stratum_takes_examples_apart_from_factor_rows():
+    cfg = dsgd.TrainConfig(model="biased", lo=0.5, hi=5.0, k=2, batch=2)
+    examples = pd.DataFrame({"code": [0, 1, 1], "other": [0, 0, 1], "y": [1.0, 4.0, 5.0]})
+    factors = pd.DataFrame([{"kind": kind, "code": code, "w": np.full(2, 0.1), "b": 0.0, "mw": np.zeros(2), "vw": np.zeros(2), "mb": 0.0, "vb": 0.0, "t": 0}
+                            for kind in (1, 2) for code in (0, 1, 2)])
+    out = dsgd._train_stratum(cfg, np.zeros(1), 0, 0)((0, 0), examples, factors)
+    assert out.groupby("kind").size().to_dict() == {1: 3, 2: 3, 3: 1}
+    assert out[out.kind == 1].n_ex.tolist() == [1, 2, 0]
