@@ -9,8 +9,10 @@ most central over all trees. So the number of candidates stays proportional to
 the documents even where thousands of copies meet. Members of a region that this
 leaves in different groups are then compared by their whole signatures, and the
 closest are checked, so a document that is linked with a single one of thousands
-of copies is found too, unless several others look closer by their signatures.
-Every link is confirmed on the full shingle sets.
+of copies is found too. Where more of them look alike than are checked at first,
+the document is compared with all of them on full sets in the end.
+Every link is confirmed on the full shingle sets: first on 32 bits of each hash,
+which halves what moves, and where collisions could matter on all 64.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ HASHES, DEPTH, REGION_DEPTH, TREES = 128, 8, 5, 26
 # Members and neighbours up to two places away make all pairs of so many documents.
 COMPARED_MEMBERS = 3
 MEMBERS_PER_PART = 2000
-# Of the members of other groups, so many with the most alike signatures are checked on their full sets.
+# Of the members of other groups, so many with the most alike signatures are checked first.
 CLOSEST_MEMBERS = 4
 _FACTORS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _straight = np.arange(HASHES).reshape(-1, DEPTH)
@@ -83,17 +85,18 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(id, shingles array<long>) with the full distinct set of each document."""
+def _full_sets(docs: DataFrame, size: int, short: bool = False) -> DataFrame:
+    """(id, shingles) with the full distinct set of each document, as 64-bit hashes or their lower 32 bits."""
     def run(batches):
         for batch in batches:
             start = 0
             for hashes, offsets in shingle_sets(batch.column(1), size):
-                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
+                values = hashes.astype(np.uint32).view(np.int32) if short else hashes.view(np.int64)
+                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(sets)), sets], ["id", "shingles"])
                 start += len(sets)
 
-    schema = T.StructType([docs.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    schema = T.StructType([docs.schema["id"], T.StructField("shingles", T.ArrayType(T.IntegerType() if short else T.LongType()))])
     return docs.mapInArrow(run, schema)
 
 
@@ -124,10 +127,12 @@ def _sorted_neighbours(rows: DataFrame) -> DataFrame:
 
 
 def _left_apart(forest: DataFrame, signed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs within one region but different groups with the most alike signatures: (a, b), repeats possible.
+    """Pairs within one region but different groups with the most alike signatures: (a, b, region), repeats possible.
 
     Only documents outside a region's largest group are compared with its other
-    members. Both sides are dealt out, so no task holds a whole region.
+    members. Both sides are dealt out, so no task holds a whole region. Where a
+    document has more such partners, a row without b names it, and rows without
+    a name all the partners.
     """
     placed = (forest.where(F.col("crowd") > COMPARED_MEMBERS).select("region", "id", "n").join(groups, "id", "left")
               .withColumn("component_id", F.coalesce("component_id", "id")))
@@ -155,17 +160,74 @@ def _left_apart(forest: DataFrame, signed: DataFrame, groups: DataFrame, percent
         groups_ = right["component_id"].combine_chunks().dictionary_encode().dictionary
         own = np.asarray(pc.fill_null(pc.index_in(left["component_id"].combine_chunks(), groups_), -1))
         size = np.asarray(left["n"].combine_chunks())
-        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        first, second, more, partners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)]
         for k in range(len(one)):
             fits = np.flatnonzero((group != own[k]) & (100 * np.minimum(n, size[k]) >= percent * np.maximum(n, size[k])))
             agree = (other[fits] == one[k]).sum(axis=1)
+            if np.count_nonzero(agree >= least) > CLOSEST_MEMBERS:
+                more.append(k)
+                partners.append(fits[agree >= least])
             fits = fits[np.argsort(-agree, kind="stable")[:CLOSEST_MEMBERS]][np.sort(agree)[::-1][:CLOSEST_MEMBERS] >= least]
             first.append(np.full(len(fits), k))
             second.append(fits)
-        return pa.table({"a": left["id"].take(pa.array(np.concatenate(first))), "b": right["id"].take(pa.array(np.concatenate(second)))})
+        more, partners = np.array(more, np.int64), np.unique(np.concatenate(partners))
+        places = lambda *parts: pa.array(np.concatenate(parts), mask=np.concatenate(parts) < 0)
+        none = lambda rows: np.full(len(rows), -1)
+        a = left["id"].combine_chunks().take(places(*first, more, none(partners)))
+        b = right["id"].combine_chunks().take(places(*second, none(more), partners))
+        return pa.table({"a": a, "b": b, "region": pa.array([left["region"][0].as_py() if len(a) else None] * len(a), pa.int64())})
 
     kind = forest.schema["id"].dataType
     keys = ["region", "i", "j"]
+    return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(
+        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("region", T.LongType())]))
+
+
+def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents a and partners b of other groups in the same region, of which each row names one: (a, b).
+
+    Compares the full sets of all of them, and returns one link for each group
+    that a document reaches. The work grows with the product of both sides,
+    which are dealt out, so no task holds a whole region.
+    """
+    members = (unsettled.select("region", F.coalesce("a", "b").alias("id"), F.col("a").isNotNull().alias("asks")).distinct()
+               .join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    mixed = (members.groupBy("region").agg(F.count("*").alias("all"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+             .where("low != high").select("region", F.ceil(F.col("all") / MEMBERS_PER_PART).alias("parts")))
+    members = checkpointed(members.join(mixed, "region"))
+    wanted = checkpointed(members.select("id").distinct())
+    sets = checkpointed(_full_sets(likely_rows(rows, wanted).join(wanted, "id"), size))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    columns = ["id", "component_id", "shingles"]
+    inner = members.where("not asks").join(sets, "id").select("region", every.alias("i"), part.alias("j"), *columns)
+    outer = (members.where("asks").join(sets, "id")
+             .select(F.col("region").alias("region"), part.alias("i"), every.alias("j"), *[F.col(c).alias(c) for c in columns]))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(left) and len(right):
+            sets = right["shingles"].combine_chunks()
+            n = np.asarray(sets.value_lengths()).astype(np.int64)
+            vocabulary, codes = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+            begin = np.cumsum(n) - n
+            coded = right["component_id"].combine_chunks().dictionary_encode()
+            group, names = np.asarray(coded.indices), coded.dictionary
+            own = np.asarray(pc.fill_null(pc.index_in(left["component_id"].combine_chunks(), names), -1))
+            for k, shingles in enumerate(left["shingles"].combine_chunks()):
+                shingles = np.asarray(shingles.values)
+                place = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
+                said = np.zeros(len(vocabulary), np.int32)
+                said[place[vocabulary[place] == shingles]] = 1
+                common = np.add.reduceat(said[codes], begin)
+                linked = np.flatnonzero((group != own[k]) & (100 * common >= percent * (n + len(shingles) - common)))
+                linked = linked[np.unique(group[linked], return_index=True)[1]]
+                first.append(np.full(len(linked), k))
+                second.append(linked)
+        return pa.table({"a": left["id"].take(pa.array(np.concatenate(first))), "b": right["id"].take(pa.array(np.concatenate(second)))})
+
+    kind = rows.schema["id"].dataType
+    keys = ["region", "i", "j"]
     return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
@@ -208,15 +270,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     near = checkpointed(possible(to_hub))
     beside = checkpointed(possible(_sorted_neighbours(forest)).join(near, ["a", "b"], "left_anti"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the similarity on their full sets."""
+    def with_sets(pairs: DataFrame, short: bool) -> DataFrame:
+        """(a, b, sizes, excess): sizes of both sets together, and an excess of 0 or more if they are alike enough."""
         wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         texts = likely_rows(rows, wanted).join(wanted, "id")
-        sets = checkpointed(_full_sets(texts, shingle_words))
+        sets = checkpointed(_full_sets(texts, shingle_words, short))
         joined = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
                   .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a"))
-        common = F.size(F.array_intersect("sa", "sb"))
-        return joined.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+        sizes = (F.size("sa") + F.size("sb")).cast("long")
+        return joined.select("a", "b", sizes.alias("sizes"), ((100 + percent) * F.size(F.array_intersect("sa", "sb")) - percent * sizes).alias("excess"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs that reach the similarity on their full sets."""
+        # More collisions of 32-bit hashes than this are out of the question.
+        doubt = (100 + percent) * (3 + F.col("sizes") * F.col("sizes") / 2 ** 31)
+        judged = checkpointed(with_sets(pairs, True).where(F.col("excess") > -doubt).select("a", "b", (F.col("excess") >= doubt).alias("sure")))
+        sure, close = judged.where("sure").select("a", "b"), judged.where("not sure").select("a", "b")
+        return sure if close.isEmpty() else sure.union(with_sets(close, False).where("excess >= 0").select("a", "b"))
 
     links = checkpointed(confirmed(near))
     # Neighbours that are in one group already need no check.
@@ -227,9 +297,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     apart = checkpointed(apart)
     links = checkpointed(links.union(confirmed(apart)))
     groups = connected_components(links)
-    rest = checkpointed(_left_apart(forest, signed, groups, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if not rest.isEmpty():
-        groups = connected_components(links.union(confirmed(rest)))
+    rest = checkpointed(_left_apart(forest, signed, groups, percent).distinct())
+    alike = rest.where("a is not null and b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    if not alike.isEmpty():
+        links = checkpointed(links.union(confirmed(alike)))
+        groups = connected_components(links)
+    unsettled = rest.where("a is null or b is null")
+    if not unsettled.isEmpty():
+        groups = connected_components(links.union(_links_in_regions(unsettled, rows, groups, shingle_words, percent)))
     return (members.join(groups.withColumnRenamed("id", "representative"), "representative", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.coalesce("component_id", "representative").alias("component_id"))
