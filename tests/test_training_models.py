@@ -132,6 +132,15 @@ def test_a_very_active_user_is_dealt_out_and_the_fit_ignores_partitioning(spark)
     assert fits[0].history[0]["loss"] == pytest.approx(fits[1].history[0]["loss"])
 
 
+def test_an_epoch_writes_its_factor_rows_once(spark):
+    out = run_folder(spark, "test-factor-files")
+    cfg = dsgd.TrainConfig(model="biased", lo=1, hi=5, epochs=1, strata=6)
+    dsgd.train(spark, _made_up_ratings(spark), 300, 300, cfg, out)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/state").agg(F.sum("length")).first()[0]
+    # Fifty weights with two moments each, as doubles, for 600 codes; six sub-epochs.
+    assert files < 2 * 600 * 150 * 8
+
+
 def test_blocks_follow_from_the_rows():
     assert dsgd.strata_count(0, 250_000) == 2
     assert dsgd.strata_count(540_000, 250_000) == 8
