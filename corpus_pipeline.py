@@ -17,9 +17,10 @@ from flickfactor.plans.workspace import checkpointed
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
     model = train_quality_model(docs, table(spark, data_dir, "labels").where(~held_out()))
-    # The document goes along whole, so that a column `score` of its own stays.
-    rows = docs.select("text", F.struct(*docs.columns).alias("doc"))
-    return score_quality(rows, model).where(F.col("score") >= THRESHOLD).select("doc.*")
+    # The other columns go along as one, so that a column `score` of the documents stays. Texts are sent once.
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+    return (score_quality(rows, model).where(F.col("score") >= THRESHOLD)
+            .select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
