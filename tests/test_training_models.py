@@ -187,3 +187,26 @@ def test_a_stratum_takes_examples_apart_from_factor_rows():
     out = dsgd._train_stratum(cfg, np.zeros(1), 0, 0)((0, 0), examples, factors)
     assert out.groupby("kind").size().to_dict() == {1: 3, 2: 3, 3: 1}
     assert out[out.kind == 1].n_ex.tolist() == [1, 2, 0]
+
+
+def test_repeated_rows_of_a_batch_are_found_together():
+    places = np.array([[4, 9, 4, 7, 4, 9], [1, 2, 3, 4, 5, 6]])
+    values = np.arange(12.0).reshape(6, 2)
+    for batch, (rows, at, first, several, shared, begins) in zip(places, dsgd._grouped(places)):
+        assert (rows[at] == batch).all() and rows.tolist() == sorted(set(batch))
+        total = values[first]
+        if len(shared):
+            total[several] = np.add.reduceat(values[shared], begins, axis=0)
+        assert total.tolist() == [values[batch == row].sum(axis=0).tolist() for row in rows]
+
+
+def test_a_batch_takes_one_adam_step_for_each_row():
+    cfg = dsgd.TrainConfig(model="biased", lo=0.5, hi=5.0, k=2, batch=4, lr=0.01, l2=0.0)
+    examples = pd.DataFrame({"code": [0, 0, 0], "other": [0, 1, 2], "y": [5.0, 5.0, 5.0]})
+    factors = pd.DataFrame([{"kind": kind, "code": code, "w": np.full(2, 0.1), "b": 0.0, "mw": np.zeros(2), "vw": np.zeros(2), "mb": 0.0, "vb": 0.0, "t": 0}
+                            for kind in (1, 2) for code in range(3)])
+    out = dsgd._train_stratum(cfg, np.zeros(1), 0, 0)((0, 0), examples, factors)
+    # The first step of Adam has the length of the learning rate, however many examples a row has.
+    assert [w.tolist() for w in out[out.kind == 1].w] == [pytest.approx([0.11, 0.11], abs=1e-5), [0.1, 0.1], [0.1, 0.1]]
+    assert all(w.tolist() == pytest.approx([0.11, 0.11], abs=1e-5) for w in out[out.kind == 2].w)
+    assert out[out.kind == 1].t.tolist() == [1, 0, 0]
