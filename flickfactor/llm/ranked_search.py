@@ -1,10 +1,13 @@
 """Exact top-k search with BM25 over an inverted index that each task builds for its shard.
 
-Queries go to the shards in blocks of bounded size. A shard keeps, for every
-query term and block of documents, the highest contribution of the term. The
-sum of these bounds tells which blocks can't reach the current k-th score; they
-are skipped, all others are scored in full. Term statistics are counted over
-the whole corpus first, so the shards' lists merge into the exact result.
+Queries go to the shards in blocks of bounded size. A shard adds up the
+contributions of its rare terms from their postings. For its most frequent terms,
+which have most of the postings, it keeps the highest contribution in each block
+of documents. Both together tell which blocks can't reach a query's current k-th
+score; they are skipped. In all others the frequent terms are scored as a product
+of matrices in single precision, and the few documents that may be among the
+best are scored exactly. Term statistics are counted over the whole corpus
+first, so the shards' lists merge into the exact result.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from flickfactor.plans.workspace import checkpointed
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
 SHARD_BYTES = 8 << 20
+COMMON_TERMS = 512
+QUERIES_AT_ONCE = 256
+# More than single precision can lose in a sum of as many products as there are common terms.
+SLACK = 3e-4
 
 
 def _terms(column: pa.Array):
@@ -59,33 +66,66 @@ class Shard:
         slot = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
         asked = vocabulary[slot] == terms
         slot, self.doc, times = slot[asked], owner[asked], times[asked]
-        self.rows, self.blocks = rows, -(-rows // BLOCK_DOCS)
+        self.blocks = -(-rows // BLOCK_DOCS)
         self.worth = times * (K1 + 1) / (times + K1 * (1 - B + B * words[self.doc] / mean_words))
         self.begin = np.searchsorted(slot, np.arange(len(vocabulary) + 1))
-        # Highest worth of each term in each block of documents that has it.
-        key = slot * self.blocks + self.doc // BLOCK_DOCS
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
-        self.top = np.maximum.reduceat(self.worth, first) if len(key) else self.worth
-        self.top_block = key[first] % self.blocks
-        self.top_begin = np.searchsorted(key[first] // self.blocks, np.arange(len(vocabulary) + 1))
-
-    def search(self, slots: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that may score above or at `least`, and their exact scores."""
-        n = self.top_begin[slots + 1] - self.top_begin[slots]
-        at = ranges(self.top_begin[slots], n)
-        bound = np.bincount(self.top_block[at], np.repeat(weights, n) * self.top[at], minlength=self.blocks)
-        alive = bound >= least
-        if not alive.any():
-            return np.zeros(0, int), np.zeros(0)
-        n = self.begin[slots + 1] - self.begin[slots]
-        at = ranges(self.begin[slots], n)
-        doc, gain = self.doc[at], np.repeat(weights, n) * self.worth[at]
-        if not alive.all():
-            keep = alive[doc // BLOCK_DOCS]
-            doc, gain = doc[keep], gain[keep]
-        score = np.bincount(doc, gain, minlength=self.rows)
-        found = np.flatnonzero((score > 0) & (score >= least))
-        return found, score[found]
+        # The worth of the most frequent terms by document, and the highest in each block.
+        n = np.diff(self.begin)
+        common = np.flatnonzero(n > rows / BLOCK_DOCS)
+        common = common[np.argsort(-n[common], kind="stable")[:COMMON_TERMS]]
+        self.column = np.full(len(vocabulary), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[slot]
+        table = np.zeros((self.blocks * BLOCK_DOCS, len(common)), np.float32)
+        table[self.doc[column >= 0], column[column >= 0]] = self.worth[column >= 0]
+        self.table = table.reshape(self.blocks, BLOCK_DOCS, len(common))
+        self.top = self.table.max(axis=1)
+        # The same postings by document.
+        order = np.argsort(self.doc, kind="stable")
+        self.doc_slot, self.doc_worth = slot[order], self.worth[order]
+        self.doc_begin = np.searchsorted(self.doc[order], np.arange(rows + 1))
+
+    def exact(self, docs: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of some documents for one query with ascending slots."""
+        n = self.doc_begin[docs + 1] - self.doc_begin[docs]
+        at = ranges(self.doc_begin[docs], n)
+        place = np.minimum(np.searchsorted(slots, self.doc_slot[at]), len(slots) - 1)
+        gain = np.where(slots[place] == self.doc_slot[at], weights[place], 0) * self.doc_worth[at]
+        return np.bincount(np.repeat(np.arange(len(docs)), n), gain, minlength=len(docs))
+
+    def search(self, slots: np.ndarray, weights: np.ndarray, begin: np.ndarray, least: np.ndarray, k: int):
+        """Yield (query, documents, exact scores) with all documents that may be among the k best and reach the query's `least`.
+
+        The slots and weights of query q are those from begin[q] to begin[q + 1].
+        """
+        query, column, n = np.repeat(np.arange(len(least)), np.diff(begin)), self.column[slots], np.diff(self.begin)[slots]
+        rare, common = np.flatnonzero((column < 0) & (n > 0)), np.flatnonzero(column >= 0)
+        for first in range(0, len(least), QUERIES_AT_ONCE):
+            last = min(len(least), first + QUERIES_AT_ONCE)
+            r, c = (x[slice(*np.searchsorted(x, begin[[first, last]]))] for x in (rare, common))
+            at = ranges(self.begin[slots[r]], n[r])
+            shape = (last - first, self.blocks, BLOCK_DOCS)
+            score = np.bincount(np.repeat((query[r] - first) * self.blocks * BLOCK_DOCS, n[r]) + self.doc[at],
+                                np.repeat(weights[r], n[r]) * self.worth[at], minlength=np.prod(shape)).reshape(shape).astype(float, copy=False)
+            asked = np.zeros((last - first, self.top.shape[1]), np.float32)
+            asked[query[c] - first, column[c]] = weights[c]
+            floor = least[first:last, None] * (1 - SLACK)
+            alive = score.max(axis=2) + asked @ self.top.T >= floor
+            if alive.all():
+                score += (asked @ self.table.reshape(self.blocks * BLOCK_DOCS, asked.shape[1]).T).reshape(shape)
+            else:
+                for block in np.flatnonzero(alive.any(axis=0)):
+                    here = np.flatnonzero(alive[:, block])
+                    score[here, block] += asked[here] @ self.table[block].T
+            score = score.reshape(last - first, -1)
+            reached = (score > 0) & (score >= floor)
+            for q in np.flatnonzero(reached.any(axis=1)):
+                docs = np.flatnonzero(reached[q])
+                if len(docs) > k:
+                    about = score[q, docs]
+                    docs = docs[about >= np.partition(about, len(about) - k)[-k] * (1 - SLACK)]
+                part = slice(begin[first + q], begin[first + q + 1])
+                yield first + q, docs, self.exact(docs, slots[part], weights[part])
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 4096,
@@ -138,11 +178,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, block_queries: int
                 for row, size, words, owner, terms, times in _terms(batch.column(1)):
                     shard = Shard(size, words, owner, terms, times, vocabulary, mean_words)
                     here = batch.column(0).slice(row, size)
-                    for q in range(len(names)):
-                        part = slice(begin[q], begin[q + 1])
-                        doc, score = shard.search(slots[part], weights[part], least[q])
-                        if not len(doc):
-                            continue
+                    for q, doc, score in shard.search(slots, weights, begin, least, k):
                         score = np.round(score, 6)
                         if len(doc) > k:
                             keep = score >= np.partition(score, len(score) - k)[-k]
