@@ -126,6 +126,34 @@ def _sorted_neighbours(rows: DataFrame) -> DataFrame:
                                                  T.StructField("b", kind), T.StructField("nb", T.LongType())]))
 
 
+class _Found:
+    """Pairs of rows of two tables, and rows that need another look, of which either side is named."""
+
+    def __init__(self, left: pa.Table, right: pa.Table):
+        self.left, self.right = left, right
+        self.first, self.second, self.more, self.partners = [], [], [], [np.zeros(0, np.int64)]
+
+    def add(self, k: int, linked: np.ndarray, unsettled: np.ndarray) -> None:
+        self.first.append(np.full(len(linked), k))
+        self.second.append(linked)
+        if len(unsettled):
+            self.more.append(k)
+            self.partners.append(unsettled)
+
+    def table(self) -> pa.Table:
+        more, partners = np.array(self.more, np.int64), np.unique(np.concatenate(self.partners))
+        places = lambda *parts: pa.array(np.concatenate(parts), pa.int64(), mask=np.concatenate(parts) < 0)
+        none = lambda rows: np.full(len(rows), -1)
+        a = self.left["id"].combine_chunks().take(places(*self.first, more, none(partners)))
+        b = self.right["id"].combine_chunks().take(places(*self.second, none(more), partners))
+        return pa.table({"a": a, "b": b, "region": pa.array([self.left["region"][0].as_py() if len(a) else None] * len(a), pa.int64())})
+
+
+def _found_schema(rows: DataFrame) -> T.StructType:
+    kind = rows.schema["id"].dataType
+    return T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("region", T.LongType())])
+
+
 def _left_apart(forest: DataFrame, signed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs within one region but different groups with the most alike signatures: (a, b, region), repeats possible.
 
@@ -160,35 +188,31 @@ def _left_apart(forest: DataFrame, signed: DataFrame, groups: DataFrame, percent
         groups_ = right["component_id"].combine_chunks().dictionary_encode().dictionary
         own = np.asarray(pc.fill_null(pc.index_in(left["component_id"].combine_chunks(), groups_), -1))
         size = np.asarray(left["n"].combine_chunks())
-        first, second, more, partners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)]
+        found = _Found(left, right)
         for k in range(len(one)):
             fits = np.flatnonzero((group != own[k]) & (100 * np.minimum(n, size[k]) >= percent * np.maximum(n, size[k])))
             agree = (other[fits] == one[k]).sum(axis=1)
-            if np.count_nonzero(agree >= least) > CLOSEST_MEMBERS:
-                more.append(k)
-                partners.append(fits[agree >= least])
-            fits = fits[np.argsort(-agree, kind="stable")[:CLOSEST_MEMBERS]][np.sort(agree)[::-1][:CLOSEST_MEMBERS] >= least]
-            first.append(np.full(len(fits), k))
-            second.append(fits)
-        more, partners = np.array(more, np.int64), np.unique(np.concatenate(partners))
-        places = lambda *parts: pa.array(np.concatenate(parts), mask=np.concatenate(parts) < 0)
-        none = lambda rows: np.full(len(rows), -1)
-        a = left["id"].combine_chunks().take(places(*first, more, none(partners)))
-        b = right["id"].combine_chunks().take(places(*second, none(more), partners))
-        return pa.table({"a": a, "b": b, "region": pa.array([left["region"][0].as_py() if len(a) else None] * len(a), pa.int64())})
+            alike = fits[agree >= least]
+            closest = fits[np.argsort(-agree, kind="stable")[:min(CLOSEST_MEMBERS, len(alike))]]
+            found.add(k, closest, alike if len(alike) > CLOSEST_MEMBERS else alike[:0])
+        return found.table()
 
-    kind = forest.schema["id"].dataType
     keys = ["region", "i", "j"]
-    return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(
-        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("region", T.LongType())]))
+    return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(compare, _found_schema(forest))
+
+
+def _doubt(sizes, percent: int):
+    """How far from the limit an excess must be, so that collisions of 32-bit hashes can't matter."""
+    return (100 + percent) * (3 + sizes * sizes / 2 ** 31)
 
 
-def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between documents a and partners b of other groups in the same region, of which each row names one: (a, b).
+def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame, size: int, percent: int, short: bool) -> DataFrame:
+    """Links between documents a and partners b of other groups in the same region, of which each row names one: (a, b, region).
 
     Compares the full sets of all of them, and returns one link for each group
-    that a document reaches. The work grows with the product of both sides,
-    which are dealt out, so no task holds a whole region.
+    that a document reaches. With `short` sets, rows that lack a or b name
+    those for which 32 bits of each hash can't tell. The work grows with the
+    product of both sides, which are dealt out, so no task holds a whole region.
     """
     members = (unsettled.select("region", F.coalesce("a", "b").alias("id"), F.col("a").isNotNull().alias("asks")).distinct()
                .join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
@@ -196,7 +220,7 @@ def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame,
              .where("low != high").select("region", F.ceil(F.col("all") / MEMBERS_PER_PART).alias("parts")))
     members = checkpointed(members.join(mixed, "region"))
     wanted = checkpointed(members.select("id").distinct())
-    sets = checkpointed(_full_sets(likely_rows(rows, wanted).join(wanted, "id"), size))
+    sets = checkpointed(_full_sets(likely_rows(rows, wanted).join(wanted, "id"), size, short))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     columns = ["id", "component_id", "shingles"]
@@ -205,7 +229,7 @@ def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame,
              .select(F.col("region").alias("region"), part.alias("i"), every.alias("j"), *[F.col(c).alias(c) for c in columns]))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        found = _Found(left, right)
         if len(left) and len(right):
             sets = right["shingles"].combine_chunks()
             n = np.asarray(sets.value_lengths()).astype(np.int64)
@@ -219,16 +243,17 @@ def _links_in_regions(unsettled: DataFrame, rows: DataFrame, groups: DataFrame,
                 place = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
                 said = np.zeros(len(vocabulary), np.int32)
                 said[place[vocabulary[place] == shingles]] = 1
-                common = np.add.reduceat(said[codes], begin)
-                linked = np.flatnonzero((group != own[k]) & (100 * common >= percent * (n + len(shingles) - common)))
+                common, sizes = np.add.reduceat(said[codes], begin), n + len(shingles)
+                excess = np.where(group != own[k], (100 + percent) * common.astype(np.int64) - percent * sizes, np.iinfo(np.int64).min // 2)
+                doubt = _doubt(sizes, percent) if short else np.zeros(len(n))
+                linked = np.flatnonzero(excess >= doubt)
                 linked = linked[np.unique(group[linked], return_index=True)[1]]
-                first.append(np.full(len(linked), k))
-                second.append(linked)
-        return pa.table({"a": left["id"].take(pa.array(np.concatenate(first))), "b": right["id"].take(pa.array(np.concatenate(second)))})
+                close = np.flatnonzero((excess > -doubt) & (excess < doubt))
+                found.add(k, linked, close[~np.isin(group[close], group[linked])])
+        return found.table()
 
-    kind = rows.schema["id"].dataType
     keys = ["region", "i", "j"]
-    return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    return outer.groupBy(*keys).cogroup(inner.groupBy(*keys)).applyInArrow(compare, _found_schema(rows))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -282,8 +307,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs that reach the similarity on their full sets."""
-        # More collisions of 32-bit hashes than this are out of the question.
-        doubt = (100 + percent) * (3 + F.col("sizes") * F.col("sizes") / 2 ** 31)
+        doubt = _doubt(F.col("sizes"), percent)
         judged = checkpointed(with_sets(pairs, True).where(F.col("excess") > -doubt).select("a", "b", (F.col("excess") >= doubt).alias("sure")))
         sure, close = judged.where("sure").select("a", "b"), judged.where("not sure").select("a", "b")
         return sure if close.isEmpty() else sure.union(with_sets(close, False).where("excess >= 0").select("a", "b"))
@@ -302,9 +326,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     if not alike.isEmpty():
         links = checkpointed(links.union(confirmed(alike)))
         groups = connected_components(links)
-    unsettled = rest.where("a is null or b is null")
-    if not unsettled.isEmpty():
-        groups = connected_components(links.union(_links_in_regions(unsettled, rows, groups, shingle_words, percent)))
+    for short in (True, False):
+        unsettled = rest.where("a is null or b is null")
+        if unsettled.isEmpty():
+            break
+        rest = checkpointed(_links_in_regions(unsettled, rows, groups, shingle_words, percent, short))
+        links = checkpointed(links.union(rest.where("a is not null and b is not null").select("a", "b")))
+        groups = connected_components(links)
     return (members.join(groups.withColumnRenamed("id", "representative"), "representative", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.coalesce("component_id", "representative").alias("component_id"))
